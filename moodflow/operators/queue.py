@@ -16,15 +16,19 @@ from moodflow.operators.ranking import global_rank
 from moodflow.operators.store import latest_per_key
 
 
-def enqueue_misses(looked_up: DataFrame) -> DataFrame:
+def enqueue_misses_unranked(looked_up: DataFrame) -> DataFrame:
     """One entry per title with a 'retry' lookup: first miss, its details and miss count."""
     misses = looked_up.where(F.col("status") == RETRY)
     first = misses.groupBy("title").agg(
         F.min(F.struct("sent_at", "msg_id", "genre", "country")).alias("f"),
         F.count(F.lit(1)).alias("misses"))
-    entries = first.select("title", F.col("f.genre").alias("genre"), F.col("f.country").alias("country"),
-                           F.col("f.sent_at").alias("enqueued_at"), "misses")
-    return global_rank(entries, ["enqueued_at", "title"], "position")
+    return first.select("title", F.col("f.genre").alias("genre"), F.col("f.country").alias("country"),
+                        F.col("f.sent_at").alias("enqueued_at"), "misses")
+
+
+def enqueue_misses(looked_up: DataFrame) -> DataFrame:
+    """The queue in arrival order: entries numbered by (enqueued_at, title) as ``position``."""
+    return global_rank(enqueue_misses_unranked(looked_up), ["enqueued_at", "title"], "position")
 
 
 def add_to_queue(queue: DataFrame, new_entries: DataFrame) -> DataFrame:
