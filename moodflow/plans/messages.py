@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodflow.functions.text import clean_lyrics, split_tags, title_parts, title_parts_compat
 from moodflow.operators import lookup as lk
 from moodflow.operators import queue as q
+from moodflow.operators.neardup import near_duplicates
 from moodflow.operators.quarantine import REASONS, split_messages, with_reason
 from moodflow.operators.sentiment import score_sentiment
 from moodflow.operators.store import latest_per_key
@@ -90,6 +91,13 @@ def catalog_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_sentiment(cleaned, inputs.lexicon(spark, data_dir), key="track_id", text="lyrics")
 
 
+def near_duplicate_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog tracks whose cleaned lyrics are near copies (MinHash candidates, exact Jaccard)."""
+    cleaned = clean_catalog_lyrics(spark, data_dir)
+    pairs = near_duplicates(cleaned, "track_id", "lyrics", threshold=0.6)
+    return pairs.select(F.col("track_id_a").alias("track_a"), F.col("track_id_b").alias("track_b"), "jaccard_est")
+
+
 def _looked_up(spark, data_dir) -> DataFrame:
     return lk.lookup_lyrics(inputs.releases(spark, data_dir), inputs.catalog(spark, data_dir))
 
