@@ -49,16 +49,8 @@ def catalog_artists(catalog: DataFrame) -> DataFrame:
             .groupBy("artist_key").agg(F.min("added_at").alias("artist_added_at")))
 
 
-def key_facts(keys: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Lookup facts for distinct (artist_key, song_key) pairs."""
-    k = keys.select("artist_key", "song_key").where(F.col("artist_key").isNotNull()).distinct()
-    return (k.join(catalog_artists(catalog), "artist_key", "left")
-            .join(catalog_keys(catalog).drop("tracks", "with_lyrics"),
-                  ["artist_key", "song_key"], "left"))
-
-
 def lookup_status(at: Column) -> Column:
-    """Outcome of a lookup made at time ``at`` on rows joined with ``key_facts``."""
+    """Outcome of a lookup made at time ``at`` on rows joined with the catalog facts."""
     return (F.when(~F.col("valid"), F.lit(INVALID))
             .when(F.col("artist_added_at").isNull() | (F.col("artist_added_at") > at), F.lit(UNKNOWN_ARTIST))
             .when(F.col("key_added_at").isNull() | (F.col("key_added_at") > at)
@@ -73,12 +65,17 @@ def lookup_lyrics(messages: DataFrame, catalog: DataFrame, at: str | Column = "s
     ``messages`` needs a title column and the lookup time ``at`` (a column name
     or a Column such as a fixed sweep time).  Adds ``status`` and ``track_id``
     (the used track when found).  Repeated titles are judged row by row.
+
+    Messages are read once and joined to two tables built from the catalog
+    alone (one row per artist key, one per lookup key); the optimizer
+    broadcasts them when their measured size allows, and otherwise shuffles
+    with adaptive splitting of a hot title's partition.
     """
     at_col = F.col(at) if isinstance(at, str) else at
     keyed = with_title_keys(messages, title)
-    facts = key_facts(keyed.where("valid"), catalog)
-    joined = keyed.join(facts, ["artist_key", "song_key"], "left")
-    status = lookup_status(at_col)
-    return (joined.withColumn("status", status)
+    keys = catalog_keys(catalog).drop("tracks", "with_lyrics")
+    joined = (keyed.join(catalog_artists(catalog), "artist_key", "left")
+              .join(keys, ["artist_key", "song_key"], "left"))
+    return (joined.withColumn("status", lookup_status(at_col))
             .withColumn("track_id", F.when(F.col("status") == FOUND, F.col("used_track_id")))
             .drop("artist_added_at", "key_added_at", "used_track_id", "used_has_lyrics"))

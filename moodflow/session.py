@@ -26,6 +26,9 @@ def build_session(app_name: str = "moodflow", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Parse each JSON value once and share the struct between its fields
+               # (per-field pruning would parse the same text once per field).
+               .config("spark.sql.optimizer.enableJsonExpressionOptimization", "false")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:

@@ -11,12 +11,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (JSON, HTML, lyrics text).
+WIDE_WORK = {"release_messages", "lyrics_messages", "listing_pages", "lyrics_catalog", "archive_files"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``<data_dir>/<name>.parquet`` with its declared schema."""
+    """Read one input table from ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    A large table arrives as many files and row groups and is scanned in
+    parallel as it is.  When a table with heavy per-row work is stored as
+    fewer splits than the cluster has cores (a small or single-file table),
+    its rows are spread round-robin first so every core parses.
+    """
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if name in WIDE_WORK:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,

@@ -36,8 +36,8 @@ def decode_release_messages(raw: DataFrame) -> DataFrame:
     Keys are matched exactly (``Genere``, ``Country``, ``artists_songs``,
     ``@timestamp``); unreadable values give nulls.
     """
-    text = _value_text()
-    v = F.when(is_json_object(text), F.from_json(text, RELEASE_VALUE))
+    # from_json gives all-null fields for anything but a JSON object.
+    v = F.from_json(_value_text(), RELEASE_VALUE)
     return raw.select(
         "msg_id", "topic_partition", "msg_offset", "sent_at",
         iso_instant(v["@timestamp"]).alias("event_at"),
@@ -51,9 +51,8 @@ def decode_lyrics_messages(raw: DataFrame, with_flag: bool = False) -> DataFrame
     ``with_flag`` adds ``is_object``: whether the value was a JSON object.
     """
     text = _value_text()
-    obj = is_json_object(text)
-    v = F.when(obj, F.from_json(text, LYRICS_VALUE))
-    extra = [obj.alias("is_object")] if with_flag else []
+    v = F.from_json(text, LYRICS_VALUE)
+    extra = [is_json_object(text).alias("is_object")] if with_flag else []
     return raw.select(
         "msg_id", "sent_at", *extra,
         iso_instant(v["@timestamp"]).alias("event_at"),
