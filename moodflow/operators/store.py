@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ class SongStore:
     def _pointer(self):
         try:
             row = self.spark.read.text(f"{self.path}/CURRENT").collect()
-        except Exception:
+        except AnalysisException:
             return None, -1
         folder, upto = row[0][0].split("\t")
         return folder, int(upto)
@@ -85,7 +86,7 @@ class SongStore:
     def _batches(self, after: int) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(f"{self.path}/batches")
-        except Exception:
+        except AnalysisException:
             return None
         return df.where(F.col("batch_id") > after)
 
@@ -107,11 +108,11 @@ class SongStore:
         return latest_per_key(union, "title", self.order, cols)
 
     def compact(self) -> str:
-        """Write the current view to a new version folder and point readers at it."""
+        """Write the current view to a new version folder, point readers at it, return its path."""
         batches = self._batches(-1)
         upto = batches.agg(F.max("batch_id")).first()[0] if batches is not None else -1
         folder = f"version-{uuid.uuid4().hex[:12]}"
         self.current().write.mode("overwrite").parquet(f"{self.path}/{folder}")
         (self.spark.createDataFrame([(f"{folder}\t{upto if upto is not None else -1}",)], "v string")
          .coalesce(1).write.mode("overwrite").text(f"{self.path}/CURRENT"))
-        return folder
+        return f"{self.path}/{folder}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodflow.operators.moods import centres_from_table
-from moodflow.operators.store import stored_songs
+from moodflow.operators.store import latest_messages, stored_songs
 from moodflow.sources.tables import read_table
 from moodflow.sources.topics import decode_lyrics_messages, decode_release_messages
 
@@ -35,3 +35,12 @@ def centres(spark: SparkSession, data_dir: str):
 def songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored songs: newest lyrics message per title, scored and labelled."""
     return stored_songs(lyrics(spark, data_dir), lexicon(spark, data_dir), centres(spark, data_dir))
+
+
+def song_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored songs without scores or clusters, for panels that never read them.
+
+    Same rows and keys as :func:`songs` (newest message per title), minus
+    the sentiment and clustering work.
+    """
+    return latest_messages(lyrics(spark, data_dir)).withColumnRenamed("sent_at", "processed_at")

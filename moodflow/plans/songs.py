@@ -38,27 +38,26 @@ def upsert_scored_songs(spark: SparkSession, data_dir: str) -> DataFrame:
                         inputs.centres(spark, data_dir), keep_msg_id=True)
     store = SongStore(spark, run_folder(spark, "song-store"))
     store.upsert(rows, batch_id=0)
-    store.compact()
-    return store.current().select(*STORED_COLUMNS)
+    return spark.read.parquet(store.compact()).select(*STORED_COLUMNS)
 
 
 def stored_song_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.record_count(inputs.songs(spark, data_dir), "songs")
+    return dashboard.record_count(inputs.song_rows(spark, data_dir), "songs")
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most frequent whole genre strings with their share of the ten."""
-    return dashboard.top_terms(inputs.songs(spark, data_dir), "genre", 10)
+    return dashboard.top_terms(inputs.song_rows(spark, data_dir), "genre", 10)
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most frequent whole country strings with their share of the ten."""
-    return dashboard.top_terms(inputs.songs(spark, data_dir), "country", 10)
+    return dashboard.top_terms(inputs.song_rows(spark, data_dir), "country", 10)
 
 
 def songs_over_time(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Stored songs per automatic time bucket of processing time, empty buckets included."""
-    return dashboard.date_histogram(inputs.songs(spark, data_dir), "processed_at", start, end)
+    return dashboard.date_histogram(inputs.song_rows(spark, data_dir), "processed_at", start, end)
 
 
 def songs_per_day_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
