@@ -173,3 +173,34 @@ def test_warmup_gate_and_single_fit(spark, scratch, sizes, fit_batch, stored):
     if stored:
         assert {r[0] for r in result.select("cluster").distinct().collect()} <= {0, 1, 2}
         assert [c[1] for c in centres] == sorted(c[1] for c in centres)
+
+
+def test_enrichment_stream_sweeps_and_restart(spark, data_root, scratch):
+    from moodflow.streaming import enrichment as enr
+    src = os.path.join(data_root, "sf0.01")
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    files = split_table(src, "release_messages", ["sent_at", "msg_id"], 4, inbox)
+    drop_files(files[:2])
+    topic = Topic("lyrics", folder=os.path.join(scratch, "lyrics-topic"))
+    state, cp = os.path.join(scratch, "state"), os.path.join(scratch, "cp")
+    catalog = read_table(spark, src, "lyrics_catalog")
+    enr.enrichment(spark, stream(spark, inbox, "release_messages"), catalog, topic, state, cp)
+    drop_files(files[2:])
+    job = enr.enrichment(spark, stream(spark, inbox, "release_messages"), catalog, topic, state, cp)
+    summary = sorted(job.summary.read().collect(), key=lambda r: r["batch_id"])
+    assert [r["batch_id"] for r in summary] == [0, 1, 2, 3]
+    assert sum(r["messages"] for r in summary) == read_table(spark, src, "release_messages").count()
+    assert any(r["swept"] for r in summary[1:])
+    enqueued = job.enqueued.read()
+    assert enqueued.count() == enqueued.select("title").distinct().count()
+    left = job.left.read()
+    assert left.count() == left.select("title").distinct().count()
+    published = topic.read(spark)
+    found = sum(r["found"] for r in summary)
+    recovered = sum(r["recovered"] for r in summary)
+    assert published.count() == found + recovered
+    for r in published.limit(50).collect():
+        assert "Lyrics" in json.loads(r["value"])
+    last = summary[-1]
+    assert last["queue_length"] == enqueued.count() - left.count()
