@@ -7,20 +7,108 @@ its modifier multiplies polarity by -0.5.  Each word's scores are clamped
 and the text's scores are their means; a text with no scored word gets 0,
 a null text gets null.
 
-The plan: tokens are exploded next to their two predecessors, joined to the
-lexicon (a fixed-size dimension table that the optimizer broadcasts on its
-measured size), and folded back per text with a partial aggregation.  All
-tokens of a text sit in one task, so the map-side partial aggregate already
-yields one row per text and only that row is shuffled.
+Two plans compute the same scores:
+
+* The lexicon is a fixed-size dimension table.  When it holds at most
+  ``MAX_INLINE_WORDS`` entries (checked by reading one row past the bound)
+  it is inlined as a map literal and each text is scored inside its own
+  row: no explode, no join, no shuffle, and the text's other columns stay
+  where they are.
+* Beyond that bound, tokens are exploded next to their two predecessors,
+  joined to the lexicon, and folded back per text with a partial
+  aggregation (all tokens of a text sit in one task, so only one row per
+  text is shuffled).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import is_negation, tokens
 
+MAX_INLINE_WORDS = 50_000
+
+
+def inline_lexicon(lexicon: DataFrame) -> Column | None:
+    """The lexicon as a map literal word -> (p, s, i), or None when it is too large."""
+    rows = (lexicon.select("word", "polarity", "subjectivity", "intensity")
+            .where(F.col("word").isNotNull()).limit(MAX_INLINE_WORDS + 1).collect())
+    if len(rows) > MAX_INLINE_WORDS:
+        return None
+    seen, parts = set(), []
+    for w, p, s, i in rows:
+        if w in seen:
+            continue
+        seen.add(w)
+        parts += [F.lit(w), F.struct(F.lit(float(p)).alias("p"), F.lit(float(s)).alias("s"),
+                                     F.lit(float(i)).alias("i"))]
+    if not parts:
+        return F.create_map().cast("map<string,struct<p:double,s:double,i:double>>")
+    return F.create_map(*parts)
+
+
+def lexicon_entries(toks: Column, lex: Column) -> Column:
+    """The lexicon entry (or null) of every token: one map lookup per token."""
+    return F.transform(toks, lambda w: F.try_element_at(lex, w))
+
+
+def token_marks(toks: Column, entries: Column) -> Column:
+    """Per token: struct(scored, modifier, pol, subj) from the tokens and their entries.
+
+    ``toks`` and ``entries`` should be column references, so each lookup is
+    done once and the neighbours are plain array reads.
+    """
+    def mark(w, i):
+        prev1, prev2 = F.get(toks, i - 1), F.get(toks, i - 2)
+        own, before = F.get(entries, i), F.get(entries, i - 1)
+        scored = own.isNotNull() & (own["i"] == 1.0)
+        modifier = own.isNotNull() & (own["i"] != 1.0)
+        prev_mod = before.isNotNull() & (before["i"] != 1.0)
+        mult = F.when(prev_mod, before["i"]).otherwise(F.lit(1.0))
+        negated = (F.coalesce(is_negation(prev1), F.lit(False))
+                   | (prev_mod & F.coalesce(is_negation(prev2), F.lit(False))))
+        pol = own["p"] * mult * F.when(negated, F.lit(-0.5)).otherwise(F.lit(1.0))
+        subj = own["s"] * mult
+        return F.struct(scored.alias("scored"), modifier.alias("modifier"),
+                        F.when(scored, F.least(F.greatest(pol, F.lit(-1.0)), F.lit(1.0))).alias("pol"),
+                        F.when(scored, F.least(F.greatest(subj, F.lit(0.0)), F.lit(1.0))).alias("subj"))
+    return F.transform(toks, mark)
+
+
+def mean_scores(marks: Column) -> Column:
+    """struct(polarity, subjectivity): means over scored tokens, 0 when none, null for null."""
+    init = F.struct(F.lit(0.0).alias("p"), F.lit(0.0).alias("s"), F.lit(0).alias("n"))
+    total = F.aggregate(marks, init, lambda acc, m: F.when(
+        m["scored"], F.struct((acc["p"] + m["pol"]).alias("p"), (acc["s"] + m["subj"]).alias("s"),
+                              (acc["n"] + 1).alias("n"))).otherwise(acc))
+    n = total["n"]
+    return F.when(marks.isNotNull(), F.struct(
+        F.when(n > 0, total["p"] / n).otherwise(F.lit(0.0)).alias("polarity"),
+        F.when(n > 0, total["s"] / n).otherwise(F.lit(0.0)).alias("subjectivity")))
+
+
+def add_scores(df: DataFrame, lex: Column, text: str = "lyrics") -> DataFrame:
+    """``df`` with ``polarity`` and ``subjectivity`` of ``text``, scored inside each row."""
+    cols = df.columns
+    staged = df.withColumn("_toks", tokens(text))
+    looked = staged.withColumn("_ent", lexicon_entries(F.col("_toks"), lex))
+    marked = looked.select(*cols, token_marks(F.col("_toks"), F.col("_ent")).alias("_m"))
+    scored = marked.select(*cols, mean_scores(F.col("_m")).alias("_sc"))
+    return scored.select(*cols, F.col("_sc.polarity").alias("polarity"),
+                         F.col("_sc.subjectivity").alias("subjectivity"))
+
+
+def add_token_counts(df: DataFrame, lex: Column, text: str = "lyrics") -> DataFrame:
+    """``df`` with ``tokens``, ``scored`` and ``modifiers`` counts of ``text`` (0 for null)."""
+    cols = df.columns
+    staged = df.withColumn("_toks", F.coalesce(tokens(text), F.array().cast("array<string>")))
+    looked = staged.withColumn("_ent", lexicon_entries(F.col("_toks"), lex))
+    marked = looked.select(*cols, "_toks", token_marks(F.col("_toks"), F.col("_ent")).alias("_m"))
+    return marked.select(*cols, F.size("_toks").cast("long").alias("tokens"),
+                         F.size(F.filter("_m", lambda m: m["scored"])).cast("long").alias("scored"),
+                         F.size(F.filter("_m", lambda m: m["modifier"])).cast("long").alias("modifiers"))
+
 
 def token_frame(df: DataFrame, keys: list[str], text: str) -> DataFrame:
     """One row per token: keys, has_text, pos, word and the two previous words.
@@ -76,6 +164,15 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
 
     ``key`` must identify rows; ``carry`` names small columns to pass along.
     """
+    lex = inline_lexicon(lexicon)
+    if lex is not None:
+        return add_scores(df.select(key, *carry, text), lex, text).drop(text)
+    return score_sentiment_joined(df, lexicon, key, text, carry)
+
+
+def score_sentiment_joined(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
+                           text: str = "lyrics", carry: tuple[str, ...] = ()) -> DataFrame:
+    """The explode-and-join plan of :func:`score_sentiment`, for lexicons too large to inline."""
     keys = [key, *carry]
     t = token_scores(df, keys, text, lexicon)
     agg = t.groupBy(*keys, "has_text").agg(F.avg("pol").alias("p"), F.avg("subj").alias("s"))
@@ -88,4 +185,7 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
 def with_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
                    text: str = "lyrics") -> DataFrame:
     """``df`` plus ``polarity`` and ``subjectivity`` of its ``text`` column."""
-    return df.join(score_sentiment(df.select(key, text), lexicon, key, text), key, "left")
+    lex = inline_lexicon(lexicon)
+    if lex is not None:
+        return add_scores(df, lex, text)
+    return df.join(score_sentiment_joined(df.select(key, text), lexicon, key, text), key, "left")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.operators.moods import nearest_centre
-from moodflow.operators.sentiment import score_sentiment
+from moodflow.operators.sentiment import with_sentiment
 
 STORED_COLUMNS = ["title", "genre", "country", "lyrics", "polarity", "subjectivity",
                   "cluster", "processed_at"]
@@ -43,8 +43,7 @@ def latest_messages(decoded: DataFrame) -> DataFrame:
 
 def score_and_label(latest: DataFrame, lexicon: DataFrame, centres) -> DataFrame:
     """Attach sentiment scores and the nearest mood centre to per-title rows."""
-    scores = score_sentiment(latest.select("title", "lyrics"), lexicon, key="title", text="lyrics")
-    scored = latest.join(scores, "title", "left")
+    scored = with_sentiment(latest, lexicon, key="title", text="lyrics")
     cluster, _ = nearest_centre(centres)
     return scored.withColumn("cluster", cluster)
 

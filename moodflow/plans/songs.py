@@ -10,7 +10,7 @@ from moodflow.functions.text import split_tags, tokens
 from moodflow.operators import dashboard
 from moodflow.operators.lookup import with_title_keys
 from moodflow.operators.moods import assign_moods, fit_moods, nearest_centre, save_moods
-from moodflow.operators.sentiment import score_sentiment, token_scores
+from moodflow.operators.sentiment import add_token_counts, inline_lexicon, score_sentiment, token_scores
 from moodflow.operators.store import STORED_COLUMNS, SongStore, stored_songs
 from moodflow.plans import inputs
 from moodflow.session import run_folder
@@ -161,17 +161,21 @@ def artist_mood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_coverage_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored song: tokens, scored tokens, modifier tokens and scored share."""
-    songs = inputs.songs(spark, data_dir)
-    t = token_scores(songs.select("title", "lyrics"), ["title"], "lyrics", inputs.lexicon(spark, data_dir))
-    return (t.groupBy("title").agg(
-        F.count("word").alias("tokens"), F.count_if("is_scored").alias("scored"),
-        F.count_if("is_modifier").alias("modifiers"))
-        .withColumn("coverage", (F.col("scored") / F.nullif(F.col("tokens"), F.lit(0))).cast("double")))
+    songs = inputs.song_rows(spark, data_dir).select("title", "lyrics")
+    lexicon = inputs.lexicon(spark, data_dir)
+    lex = inline_lexicon(lexicon)
+    if lex is not None:
+        counts = add_token_counts(songs, lex).drop("lyrics")
+    else:
+        t = token_scores(songs, ["title"], "lyrics", lexicon)
+        counts = t.groupBy("title").agg(F.count("word").alias("tokens"), F.count_if("is_scored").alias("scored"),
+                                        F.count_if("is_modifier").alias("modifiers"))
+    return counts.withColumn("coverage", (F.col("scored") / F.nullif(F.col("tokens"), F.lit(0))).cast("double"))
 
 
 def lyrics_word_frequencies(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words of the stored lyrics, with the songs holding them."""
-    songs = inputs.songs(spark, data_dir)
+    songs = inputs.song_rows(spark, data_dir)
     per_song = (songs.select("title", F.explode(tokens("lyrics")).alias("word"))
                 .groupBy("word", "title").agg(F.count(F.lit(1)).alias("n")))
     words = per_song.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("songs"))

@@ -90,3 +90,21 @@ def test_tags_and_keys(spark):
     assert rows[0]["t"] == ["Metal", "Core"]
     assert rows[1]["t"] == ["Solo"] and rows[1]["k"] == "solo"
     assert rows[2]["t"] is None
+
+
+def test_inline_and_joined_scoring_agree(spark, data_root):
+    import os
+
+    from moodflow.operators.sentiment import score_sentiment_joined
+    from moodflow.plans import inputs
+    folder = os.path.join(data_root, "odd")
+    msgs = inputs.lyrics(spark, folder).select("msg_id", "lyrics")
+    lex = inputs.lexicon(spark, folder)
+    inline = {r[0]: (r[1], r[2]) for r in score_sentiment(msgs, lex).collect()}
+    joined = {r[0]: (r[1], r[2]) for r in score_sentiment_joined(msgs, lex).collect()}
+    assert inline.keys() == joined.keys()
+    for k, (p, s) in inline.items():
+        q, t = joined[k]
+        assert (p is None) == (q is None)
+        if p is not None:
+            assert p == pytest.approx(q, abs=1e-12) and s == pytest.approx(t, abs=1e-12)
