@@ -11,6 +11,7 @@ import json
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,15 @@ def fit_moods(points: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 20)
         F.col("polarity").isNotNull() & F.col("subjectivity").isNotNull())
     if pts.distinct().limit(k).count() < k:
         return None, []
-    vec = VectorAssembler(inputCols=["polarity", "subjectivity"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="euclidean",
-                   featuresCol="features").fit(vec)
+    # k-means passes over its input many times; keep the vectors instead of
+    # recomputing the scoring lineage on every pass.
+    vec = VectorAssembler(inputCols=["polarity", "subjectivity"], outputCol="features") \
+        .transform(pts).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="euclidean",
+                       featuresCol="features").fit(vec)
+    finally:
+        vec.unpersist()
     centres = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
     return model, [(i, cp, cs) for i, (cp, cs) in enumerate(centres)]
 

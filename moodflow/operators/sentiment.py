@@ -30,8 +30,16 @@ from moodflow.functions.text import is_negation, tokens
 MAX_INLINE_WORDS = 50_000
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def inline_lexicon(lexicon: DataFrame) -> Column | None:
-    """The lexicon as a map literal word -> (p, s, i), or None when it is too large."""
+    """The lexicon as a map literal word -> (p, s, i), or None when it is too large.
+
+    The literal is written as one SQL expression, so building it costs a
+    single call however many words the lexicon holds.
+    """
     rows = (lexicon.select("word", "polarity", "subjectivity", "intensity")
             .where(F.col("word").isNotNull()).limit(MAX_INLINE_WORDS + 1).collect())
     if len(rows) > MAX_INLINE_WORDS:
@@ -41,11 +49,11 @@ def inline_lexicon(lexicon: DataFrame) -> Column | None:
         if w in seen:
             continue
         seen.add(w)
-        parts += [F.lit(w), F.struct(F.lit(float(p)).alias("p"), F.lit(float(s)).alias("s"),
-                                     F.lit(float(i)).alias("i"))]
+        parts.append(f"{_sql_string(w)}, named_struct('p', CAST({float(p)!r} AS DOUBLE), "
+                     f"'s', CAST({float(s)!r} AS DOUBLE), 'i', CAST({float(i)!r} AS DOUBLE))")
     if not parts:
         return F.create_map().cast("map<string,struct<p:double,s:double,i:double>>")
-    return F.create_map(*parts)
+    return F.expr("map(" + ", ".join(parts) + ")")
 
 
 def lexicon_entries(toks: Column, lex: Column) -> Column:

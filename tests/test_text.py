@@ -108,3 +108,11 @@ def test_inline_and_joined_scoring_agree(spark, data_root):
         assert (p is None) == (q is None)
         if p is not None:
             assert p == pytest.approx(q, abs=1e-12) and s == pytest.approx(t, abs=1e-12)
+
+
+def test_lexicon_words_with_quotes(spark):
+    lex = spark.createDataFrame([("can't", -0.5, 0.5, 1.0), ("o'er", 0.25, 0.75, 1.0)],
+                                "word string, polarity double, subjectivity double, intensity double")
+    df = spark.createDataFrame([(1, "I CAN'T go o'er")], "msg_id long, lyrics string")
+    row = score_sentiment(df, lex).first()
+    assert row["polarity"] == pytest.approx(-0.125) and row["subjectivity"] == pytest.approx(0.625)
