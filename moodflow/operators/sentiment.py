@@ -61,48 +61,71 @@ def lexicon_entries(toks: Column, lex: Column) -> Column:
     return F.transform(toks, lambda w: F.try_element_at(lex, w))
 
 
-def token_marks(toks: Column, entries: Column) -> Column:
-    """Per token: struct(scored, modifier, pol, subj) from the tokens and their entries.
+def _shifted(arr: Column, by: int) -> Column:
+    """``arr`` moved right by ``by`` places, nulls in front, same length."""
+    n = F.size(arr)
+    pad = F.array_repeat(F.lit(None).cast("string"), by)
+    return F.concat(pad, F.slice(arr, 1, F.greatest(n - by, F.lit(0))))
 
-    ``toks`` and ``entries`` should be column references, so each lookup is
-    done once and the neighbours are plain array reads.
+
+def token_context(toks: Column, entries: Column) -> Column:
+    """Per token: struct(w, p1, p2, e, pe): the word, the two words before it,
+    its lexicon entry and the entry of the word before it.
+
+    Neighbours are aligned as whole arrays, so no per-token step reaches back
+    into an outer array; however the optimizer inlines the columns, the work
+    stays linear in the number of tokens.
     """
-    def mark(w, i):
-        prev1, prev2 = F.get(toks, i - 1), F.get(toks, i - 2)
-        own, before = F.get(entries, i), F.get(entries, i - 1)
+    n = F.size(entries)
+    pe = F.concat(F.array(F.lit(None).cast("struct<p:double,s:double,i:double>")),
+                  F.slice(entries, 1, F.greatest(n - 1, F.lit(0))))
+    return F.arrays_zip(toks.alias("w"), _shifted(toks, 1).alias("p1"), _shifted(toks, 2).alias("p2"),
+                        entries.alias("e"), pe.alias("pe"))
+
+
+def token_marks(context: Column) -> Column:
+    """Per token: struct(scored, modifier, pol, subj) from :func:`token_context` rows."""
+    def mark(z):
+        own, before = z["e"], z["pe"]
         scored = own.isNotNull() & (own["i"] == 1.0)
         modifier = own.isNotNull() & (own["i"] != 1.0)
         prev_mod = before.isNotNull() & (before["i"] != 1.0)
         mult = F.when(prev_mod, before["i"]).otherwise(F.lit(1.0))
-        negated = (F.coalesce(is_negation(prev1), F.lit(False))
-                   | (prev_mod & F.coalesce(is_negation(prev2), F.lit(False))))
+        negated = (F.coalesce(is_negation(z["p1"]), F.lit(False))
+                   | (prev_mod & F.coalesce(is_negation(z["p2"]), F.lit(False))))
         pol = own["p"] * mult * F.when(negated, F.lit(-0.5)).otherwise(F.lit(1.0))
         subj = own["s"] * mult
         return F.struct(scored.alias("scored"), modifier.alias("modifier"),
                         F.when(scored, F.least(F.greatest(pol, F.lit(-1.0)), F.lit(1.0))).alias("pol"),
                         F.when(scored, F.least(F.greatest(subj, F.lit(0.0)), F.lit(1.0))).alias("subj"))
-    return F.transform(toks, mark)
+    return F.transform(context, mark)
 
 
-def mean_scores(marks: Column) -> Column:
-    """struct(polarity, subjectivity): means over scored tokens, 0 when none, null for null."""
+def mean_scores(marks: Column, has_text: Column) -> Column:
+    """struct(polarity, subjectivity): means over scored tokens, 0 when none, null without text."""
     init = F.struct(F.lit(0.0).alias("p"), F.lit(0.0).alias("s"), F.lit(0).alias("n"))
     total = F.aggregate(marks, init, lambda acc, m: F.when(
         m["scored"], F.struct((acc["p"] + m["pol"]).alias("p"), (acc["s"] + m["subj"]).alias("s"),
                               (acc["n"] + 1).alias("n"))).otherwise(acc))
     n = total["n"]
-    return F.when(marks.isNotNull(), F.struct(
+    return F.when(has_text, F.struct(
         F.when(n > 0, total["p"] / n).otherwise(F.lit(0.0)).alias("polarity"),
         F.when(n > 0, total["s"] / n).otherwise(F.lit(0.0)).alias("subjectivity")))
 
 
+def _marked(df: DataFrame, lex: Column, text: str, keep: list[str]) -> DataFrame:
+    """Stages: tokens, lexicon entries, aligned context, per-token marks."""
+    staged = df.select(*keep, F.col(text).isNotNull().alias("_has"),
+                       F.coalesce(tokens(text), F.array().cast("array<string>")).alias("_toks"))
+    looked = staged.select(*keep, "_has", "_toks", lexicon_entries(F.col("_toks"), lex).alias("_ent"))
+    context = looked.select(*keep, "_has", "_toks", token_context(F.col("_toks"), F.col("_ent")).alias("_ctx"))
+    return context.select(*keep, "_has", "_toks", token_marks(F.col("_ctx")).alias("_m"))
+
+
 def add_scores(df: DataFrame, lex: Column, text: str = "lyrics") -> DataFrame:
     """``df`` with ``polarity`` and ``subjectivity`` of ``text``, scored inside each row."""
     cols = df.columns
-    staged = df.withColumn("_toks", tokens(text))
-    looked = staged.withColumn("_ent", lexicon_entries(F.col("_toks"), lex))
-    marked = looked.select(*cols, token_marks(F.col("_toks"), F.col("_ent")).alias("_m"))
-    scored = marked.select(*cols, mean_scores(F.col("_m")).alias("_sc"))
+    scored = _marked(df, lex, text, cols).select(*cols, mean_scores(F.col("_m"), F.col("_has")).alias("_sc"))
     return scored.select(*cols, F.col("_sc.polarity").alias("polarity"),
                          F.col("_sc.subjectivity").alias("subjectivity"))
 
@@ -110,9 +133,7 @@ def add_scores(df: DataFrame, lex: Column, text: str = "lyrics") -> DataFrame:
 def add_token_counts(df: DataFrame, lex: Column, text: str = "lyrics") -> DataFrame:
     """``df`` with ``tokens``, ``scored`` and ``modifiers`` counts of ``text`` (0 for null)."""
     cols = df.columns
-    staged = df.withColumn("_toks", F.coalesce(tokens(text), F.array().cast("array<string>")))
-    looked = staged.withColumn("_ent", lexicon_entries(F.col("_toks"), lex))
-    marked = looked.select(*cols, "_toks", token_marks(F.col("_toks"), F.col("_ent")).alias("_m"))
+    marked = _marked(df, lex, text, cols)
     return marked.select(*cols, F.size("_toks").cast("long").alias("tokens"),
                          F.size(F.filter("_m", lambda m: m["scored"])).cast("long").alias("scored"),
                          F.size(F.filter("_m", lambda m: m["modifier"])).cast("long").alias("modifiers"))
