@@ -48,9 +48,16 @@ def assign_moods(df: DataFrame, centres: list[tuple[int, float, float]]) -> Data
     return df.withColumn("cluster", cluster).withColumn("distance", distance)
 
 
-def fit_moods(points: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 20):
+def fit_moods(points: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 200, tol: float = 1e-7,
+              restarts: int = 5):
     """Fit k-means on (polarity, subjectivity) rows with both values present.
 
+    Lloyd iterations run until the centres stop moving (``tol``), so each
+    centre is the mean of the points nearest to it.  k-means can settle in
+    a poor local optimum, so ``restarts`` fits with seeds ``seed``,
+    ``seed + 1``, ... run over the cached vectors and the one with the least
+    total squared distance is kept.
+
     Returns the MLlib model and its centres renumbered by ascending polarity,
     then subjectivity, as ``[(cluster, polarity, subjectivity), ...]``, or
     ``(None, [])`` when there are fewer than ``k`` distinct points.
@@ -64,8 +71,9 @@ def fit_moods(points: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 20)
     vec = VectorAssembler(inputCols=["polarity", "subjectivity"], outputCol="features") \
         .transform(pts).select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="euclidean",
-                       featuresCol="features").fit(vec)
+        fits = [KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=tol, distanceMeasure="euclidean",
+                       featuresCol="features").fit(vec) for r in range(max(1, restarts))]
+        model = min(fits, key=lambda m: m.summary.trainingCost)
     finally:
         vec.unpersist()
     centres = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
