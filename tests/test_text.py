@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from moodflow.functions.text import clean_lyrics, lookup_key, split_tags, title_parts, title_parts_compat
 from moodflow.operators.sentiment import score_sentiment
 
+# Made-up release titles for the test: (title, compat artist/song, parsed parts).
 TITLES = [
-    ("Spiritbox - The Void [single] (2023)", ("Spiritbox ", " the void "), ("Spiritbox", "The Void", "single", 2023)),
-    ("The Burden - Terminal (2023)", ("The Burden ", " terminal "), ("The Burden", "Terminal", None, 2023)),
-    ("D-Mad Devil - Who I Am [single] (2023)", ("D", "mad devil "), ("D-Mad Devil", "Who I Am", "single", 2023)),
-    ("VEXED - Anti-Fetish [single] (2023)", ("VEXED ", " anti"), ("VEXED", "Anti-Fetish", "single", 2023)),
-    ("Nevrness - Reorient (Deluxe Edition) (2023)", ("Nevrness ", " reorient (deluxe edition) "),
-     ("Nevrness", "Reorient (Deluxe Edition)", None, 2023)),
+    ("Ashvale - The Void [single] (2023)", ("Ashvale ", " the void "), ("Ashvale", "The Void", "single", 2023)),
+    ("The Mourn - Terminal (2023)", ("The Mourn ", " terminal "), ("The Mourn", "Terminal", None, 2023)),
+    ("K-Nox Rider - Who I Am [single] (2023)", ("K", "nox rider "), ("K-Nox Rider", "Who I Am", "single", 2023)),
+    ("GRAVEN - Anti-Static [single] (2023)", ("GRAVEN ", " anti"), ("GRAVEN", "Anti-Static", "single", 2023)),
+    ("Orvane - Rewire (Deluxe Edition) (2023)", ("Orvane ", " rewire (deluxe edition) "),
+     ("Orvane", "Rewire (Deluxe Edition)", None, 2023)),
     ("Band - 1984 [single] (2023)", ("Band ", ""), ("Band", "1984", "single", 2023)),
     ("No separator", (None, None), (None, None, None, None)),
     (" Padded - Song (2023) ", (" Padded ", " song ("), (" Padded", "Song (2023) ", None, None)),
