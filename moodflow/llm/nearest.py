@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from moodflow.llm.common import read_table
 
-SHARD_ROWS = 32_768
+SHARD_ROWS = 16_384
 QUERY_ROWS = 4_096
 LEAF_ROWS = 64
 
@@ -55,7 +55,7 @@ class Forest:
         self.nodes[number] = (float(middle), self._grow(low, random), self._grow(high, random))
         return number
 
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
+    def candidates(self, query: np.ndarray, wanted: float) -> np.ndarray:
         """Rows of the leaves nearest to the query over all trees, at least ``wanted`` before repeats."""
         along = (self.directions @ query).tolist() if len(self.directions) else []
         queue, found, size = [(0.0, root) for root in self.roots], [], 0
@@ -83,7 +83,7 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
-def _search(k: int, trees: int, wanted: int):
+def _search(k: int, trees: int, reach: float):
     """Nearest vectors of one shard for one block of queries."""
     def work(key, shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         columns = ["query_id", "vec_id", "score"]
@@ -102,7 +102,7 @@ def _search(k: int, trees: int, wanted: int):
         forest = Forest(np.column_stack([distinct, np.sqrt(np.maximum(squares.max() - squares, 0))]), trees)
         out = []
         for query_id, vector in zip(queries["id"].to_numpy(), _matrix(queries["vector"])):
-            rows = forest.candidates(np.append(vector, 0.0), wanted)
+            rows = forest.candidates(np.append(vector, 0.0), reach * len(distinct))
             scores = distinct[rows] @ vector
             if len(rows) > k + 1:
                 least = np.partition(scores, -(k + 1))[-(k + 1)]
@@ -116,16 +116,17 @@ def _search(k: int, trees: int, wanted: int):
     return work
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 24, wanted: int = 6000,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 24, reach: float = 0.8,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Return ``(query_id, rank, vec_id, score)``: for each query the ``k`` largest inner products.
 
     A query is never its own neighbour.  Ties go to the smaller id, and fewer
     vectors than ``k`` are all returned.  Vectors that are null, zero or have a
     null or non-finite component take no part, nor do vectors of another length
-    than the query's.  ``wanted`` leaf members are gathered in each shard of at
-    most about ``SHARD_ROWS`` vectors; shards and blocks of queries only grow in
-    number with the tables.
+    than the query's.  Shards hold about ``SHARD_ROWS`` vectors at most, so they
+    and the blocks of queries grow in number with the tables, not in size.  In
+    each shard leaves are gathered until they hold ``reach`` times its distinct
+    vectors, repeats over the trees included; this sets the recall.
     """
     def rows(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(usable())
@@ -142,7 +143,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tree
                            one_of(blocks).alias("block"), "id", "vector")
     kind = vectors.schema["id"].dataType.simpleString()
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
-        _search(k, trees, wanted), f"query_id {kind}, vec_id {kind}, score double")
+        _search(k, trees, reach), f"query_id {kind}, vec_id {kind}, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
