@@ -55,9 +55,11 @@ def _anchors(length: int):
         repeated = np.empty(len(key), bool)
         repeated[order] = np.bincount(group)[group] > 1 if len(key) else False
         # A key met twice right here needs no partner from elsewhere: its places are known to be
-        # repeated and travel under keys of their own; one row without a document tells the others.
+        # repeated and travel under running numbers, which spread evenly and compress well; one row
+        # without a document tells the others.
         witness = order[new & repeated[order]]
-        spread = np.where(repeated, window_hashes(np.arange(len(key), dtype=np.uint64) + key, 1), key)
+        first = key[:1] & np.uint64(0xFFFFFFFF00000000)
+        spread = np.where(repeated, np.arange(len(key), dtype=np.uint64) + first, key) if len(key) else key
         ids = pa.array(ids, kind)
         return pa.record_batch([
             pa.array(np.concatenate([spread, key[witness]]).view(np.int64)),

@@ -90,3 +90,29 @@ def inner_products(vectors, queries, k=20):
         scored = sorted((-math.fsum(a * b for a, b in zip(x, y)), v) for v, y in vectors if v != q)
         out[q] = [(v, -s) for s, v in scored[:k]]
     return out
+
+
+def _luhn(digits):
+    total = 0
+    for k, d in enumerate(reversed(digits)):
+        d = int(d) * (1 + k % 2)
+        total += d - 9 * (d > 9)
+    return total % 10 == 0
+
+
+def personal_data(docs):
+    """Strict spans as ``(doc, [(first, kind, last)])``, kinds numbered email, ip, card, phone."""
+    patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+    out = []
+    for doc, text in docs:
+        spans = []
+        for kind, pattern in enumerate(patterns):
+            for m in re.finditer(pattern, text or ""):
+                digits = re.sub("[^0-9]", "", m[0])
+                if (kind == 0 or kind == 1 and max(map(int, m[0].split("."))) <= 255
+                        or kind == 2 and 12 <= len(digits) <= 19 and _luhn(digits)
+                        or kind == 3 and 9 <= len(digits) <= 15):
+                    spans.append((m.start(), kind, m.end()))
+        out.append((doc, sorted(spans)))
+    return out
