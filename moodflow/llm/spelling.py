@@ -1,0 +1,108 @@
+"""Probability of a word's spelling, by logistic mixing of bit predictors.
+
+The bits of each byte are predicted one after the other.  Several predictors,
+each with a hashed context of the preceding letters, give an opinion; a set of
+weights, selected by the bit and by how often the longest context was seen,
+adds them up in the logistic domain, and a last adaptive map corrects what the
+mix is systematically wrong about.  The weights are learned online, from one
+small group of words to the next.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+ORDERS = (1, 2, 3, 5)
+SLOT_BITS = 19
+GATES = 64
+STEPS = 33
+N_COUNTS = len(ORDERS) << (SLOT_BITS + 1)
+
+
+def _letters(words: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """All bytes with a space after each word, the context hash of each order, and where words start."""
+    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(len(data)) - np.repeat(starts, sizes)
+    context, hashes = np.full(len(data), 1, np.uint32), []
+    for back in range(1, max(ORDERS) + 1):
+        before = np.zeros(len(data), np.uint32)
+        before[back:] = data[:-back]
+        before[place < back] = 0
+        context = (context ^ before) * np.uint32(0x01000193) + np.uint32(back)
+        if back in ORDERS:
+            hashes.append(context * np.uint32(0x9E3779B1))
+    return data, hashes, starts
+
+
+def _bits(data: np.ndarray, hashes: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """For each of the eight bits: its values and the slot of every predictor."""
+    for k in range(8):
+        node = (np.uint32(1 << k) | (data >> np.uint8(8 - k) if k else data & np.uint8(0)).astype(np.uint32))
+        node = node * np.uint32(0x85EBCA6B)
+        yield k, data >> np.uint8(7 - k) & np.uint8(1), [
+            ((h ^ node) * np.uint32(0xC2B2AE35) >> np.uint32(32 - SLOT_BITS)).astype(np.int32) for h in hashes]
+
+
+def count_bits(words: list[bytes]) -> np.ndarray:
+    """How often each predictor saw a 0 and a 1 in each slot, as one flat array."""
+    counts = np.zeros((len(ORDERS), 2 << SLOT_BITS), np.int64)
+    data, hashes, _ = _letters(words)
+    for _, bit, slots in _bits(data, hashes):
+        for order, slot in enumerate(slots):
+            counts[order] += np.bincount(slot * 2 + bit, minlength=2 << SLOT_BITS)
+    return counts.ravel()
+
+
+def _squash(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
+
+
+class SpellingModel:
+    """Gives the natural logarithm of the probability of a word and the space after it."""
+
+    def __init__(self, counts: np.ndarray, sample: list[bytes], group: int = 128, rate: float = 0.05):
+        counts = counts.reshape(len(ORDERS), 1 << SLOT_BITS, 2).astype(np.float32)
+        self.opinions = np.log((counts[:, :, 1] + 0.4) / (counts[:, :, 0] + 0.4))
+        self.seen = np.minimum(np.log2(counts[-1].sum(axis=1) + 1), 7).astype(np.uint8)
+        self.weights = np.full((GATES, len(ORDERS)), 0.4, np.float32)
+        self.map = np.tile(_squash(np.linspace(-8, 8, STEPS)), (GATES, 1)).astype(np.float32)
+        hits = np.stack([self.map, 1 - self.map], axis=2) * 20
+        for start in range(0, len(sample), group):
+            self._learn(sample[start:start + group], counts, hits, rate)
+        self.map = hits[:, :, 0] / hits.sum(axis=2)
+
+    def _learn(self, words: list[bytes], counts: np.ndarray, hits: np.ndarray, rate: float) -> None:
+        """One online step.  The words were counted too, so each leaves its own bit out of the counts."""
+        data, hashes, _ = _letters(words)
+        for k, bit, slots in _bits(data, hashes):
+            own = np.stack([1 - bit, bit], axis=1)
+            left = [np.maximum(counts[o][slot] - own, 0) + 0.4 for o, slot in enumerate(slots)]
+            opinions = np.stack([np.log(c[:, 1] / c[:, 0]) for c in left], axis=1)
+            gate = k * 8 + np.minimum(np.log2(left[-1].sum(axis=1) + 0.2), 7).astype(np.int64)
+            mixed = (opinions * self.weights[gate]).sum(axis=1)
+            error = bit - _squash(mixed)
+            size = np.maximum(np.bincount(gate, minlength=GATES), 1)
+            for o in range(len(ORDERS)):
+                self.weights[:, o] += rate * np.bincount(gate, error * opinions[:, o], GATES) / size
+            np.add.at(hits, (gate, self._step(mixed), 1 - bit), 1)
+
+    @staticmethod
+    def _step(mixed: np.ndarray) -> np.ndarray:
+        return np.rint((np.clip(mixed, -8, 8) + 8) * ((STEPS - 1) / 16)).astype(np.int64)
+
+    def log_probability(self, words: list[bytes]) -> np.ndarray:
+        if not words:
+            return np.zeros(0)
+        data, hashes, starts = _letters(words)
+        total = np.zeros(len(data), np.float32)
+        for k, bit, slots in _bits(data, hashes):
+            gate = k * 8 + self.seen[slots[-1]].astype(np.int64)
+            weights = self.weights[gate]
+            mixed = sum(self.opinions[o][slot] * weights[:, o] for o, slot in enumerate(slots))
+            one = (_squash(mixed) + self.map[gate, self._step(mixed)]) / 2
+            total += np.log(np.where(bit == 1, one, 1 - one))
+        return np.add.reduceat(total.astype(np.float64), starts)

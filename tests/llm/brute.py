@@ -116,3 +116,13 @@ def personal_data(docs):
                     spans.append((m.start(), kind, m.end()))
         out.append((doc, sorted(spans)))
     return out
+
+
+def unigram_scores(docs, learn):
+    """``(doc, tokens, known, training tokens, add-one log10 score)``; ``learn`` tells which ids are learned."""
+    import math
+    tokens = {doc: [*SPACE_WORD.findall((text or "").translate(LOWER)), None] for doc, text in docs}
+    counts = Counter(t for doc, ts in tokens.items() if learn(doc) for t in ts)
+    total = sum(counts.values())
+    return [(doc, len(ts), sum(counts[t] > 0 for t in ts), total,
+             sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in ts)) for doc, ts in tokens.items()]
