@@ -116,7 +116,7 @@ def _search(k: int, trees: int, reach: float):
     return work
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 24, reach: float = 0.8,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 24, reach: float = 1.2,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Return ``(query_id, rank, vec_id, score)``: for each query the ``k`` largest inner products.
 
