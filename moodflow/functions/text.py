@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cache
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -104,33 +107,31 @@ def is_negation(c) -> Column:
     return w.isin(*NEGATIONS) | w.endswith("n't")
 
 
+@cache
+def _named_references() -> str:
+    """SQL map from the name of every HTML character reference to its text."""
+    names = sorted((n[:-1], t) for n, t in html5.items() if n.endswith(";"))
+    return "map(" + ", ".join(f"'{n}', decode(unhex('{t.encode().hex()}'), 'UTF-8')" for n, t in names) + ")"
+
+
 def decode_entities(c) -> Column:
-    """Decode HTML character references: the common named ones and numeric ones.
+    """Decode HTML character references, named and numeric, each once ("&amp;lt;" becomes "&lt;").
 
-    Named: amp, lt, gt, quot, apos, nbsp.  Numeric: &#NNN; and &#xHH;.
-    ``&amp;`` is decoded last so that "&amp;lt;" becomes "&lt;", not "<".
+    References that do not exist stay as they are written.
     """
     t = col(c)
-    # Numeric references: split the text around them and rebuild it.
-    num = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
-    refs = F.regexp_extract_all(t, F.lit(num), 0)
-    rest = F.split(t, num, -1)
+    pattern = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+    refs = F.regexp_extract_all(t, F.lit(pattern), 0)
+    rest = F.split(t, pattern, -1)
 
-    def to_char(ref):
+    def to_text(ref):
         body = F.regexp_replace(ref, r"[&#;]", "")
         code = F.when(F.lower(F.substring(body, 1, 1)) == "x",
-                      F.conv(F.substring(body, 2, 10), 16, 10).cast("long")) \
-            .otherwise(body.cast("long"))
-        hexed = F.lpad(F.hex(code), 8, "0")
-        return F.when(code.between(1, 0x10FFFF), F.decode(F.unhex(hexed), "UTF-32")).otherwise(ref)
-
-    rebuilt = F.when(
-        F.size(refs) > 0,
-        F.array_join(F.transform(rest, lambda piece, i: F.concat(
-            piece, F.coalesce(to_char(F.get(refs, i)), F.lit("")))), ""),
-    ).otherwise(t)
-    t = F.when(t.contains("&#"), rebuilt).otherwise(t)
-    for name, char in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'"),
-                       ("nbsp", "\u00a0"), ("amp", "&")):
-        t = F.replace(t, F.lit(f"&{name};"), F.lit(char))
-    return t
+                      F.conv(F.substring(body, 2, 10), 16, 10).try_cast("long")).otherwise(body.try_cast("long"))
+        number = F.when(code.between(1, 0x10FFFF), F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        name = F.try_element_at(F.expr(_named_references()), body)
+        return F.coalesce(F.when(ref.startswith("&#"), number).otherwise(name), ref)
+
+    decoded = F.array_join(F.transform(rest, lambda piece, i: F.concat(
+        piece, F.coalesce(to_text(F.get(refs, i)), F.lit("")))), "")
+    return F.when(t.contains("&"), decoded).otherwise(t)

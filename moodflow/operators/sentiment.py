@@ -7,137 +7,19 @@ its modifier multiplies polarity by -0.5.  Each word's scores are clamped
 and the text's scores are their means; a text with no scored word gets 0,
 a null text gets null.
 
-Two plans compute the same scores:
-
-* The lexicon is a fixed-size dimension table.  When it holds at most
-  ``MAX_INLINE_WORDS`` entries (checked by reading one row past the bound)
-  it is inlined as a map literal and each text is scored inside its own
-  row: no explode, no join, no shuffle, and the text's other columns stay
-  where they are.
-* Beyond that bound, tokens are exploded next to their two predecessors,
-  joined to the lexicon, and folded back per text with a partial
-  aggregation (all tokens of a text sit in one task, so only one row per
-  text is shuffled).
+Tokens are exploded next to their two predecessors, joined to the lexicon and
+folded back per text with a partial aggregation: all tokens of a text sit in one
+task, so only one row per text is shuffled.  The cost does not depend on the
+size of the lexicon, and filters on scores run after the aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.text import is_negation, tokens
 
-MAX_INLINE_WORDS = 50_000
-
-
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def inline_lexicon(lexicon: DataFrame) -> Column | None:
-    """The lexicon as a map literal word -> (p, s, i), or None when it is too large.
-
-    The literal is written as one SQL expression, so building it costs a
-    single call however many words the lexicon holds.
-    """
-    rows = (lexicon.select("word", "polarity", "subjectivity", "intensity")
-            .where(F.col("word").isNotNull()).limit(MAX_INLINE_WORDS + 1).collect())
-    if len(rows) > MAX_INLINE_WORDS:
-        return None
-    seen, parts = set(), []
-    for w, p, s, i in rows:
-        if w in seen:
-            continue
-        seen.add(w)
-        parts.append(f"{_sql_string(w)}, named_struct('p', CAST({float(p)!r} AS DOUBLE), "
-                     f"'s', CAST({float(s)!r} AS DOUBLE), 'i', CAST({float(i)!r} AS DOUBLE))")
-    if not parts:
-        return F.create_map().cast("map<string,struct<p:double,s:double,i:double>>")
-    return F.expr("map(" + ", ".join(parts) + ")")
-
-
-def lexicon_entries(toks: Column, lex: Column) -> Column:
-    """The lexicon entry (or null) of every token: one map lookup per token."""
-    return F.transform(toks, lambda w: F.try_element_at(lex, w))
-
-
-def _shifted(arr: Column, by: int) -> Column:
-    """``arr`` moved right by ``by`` places, nulls in front, same length."""
-    n = F.size(arr)
-    pad = F.array_repeat(F.lit(None).cast("string"), by)
-    return F.concat(pad, F.slice(arr, 1, F.greatest(n - by, F.lit(0))))
-
-
-def token_context(toks: Column, entries: Column) -> Column:
-    """Per token: struct(w, p1, p2, e, pe): the word, the two words before it,
-    its lexicon entry and the entry of the word before it.
-
-    Neighbours are aligned as whole arrays, so no per-token step reaches back
-    into an outer array; however the optimizer inlines the columns, the work
-    stays linear in the number of tokens.
-    """
-    n = F.size(entries)
-    pe = F.concat(F.array(F.lit(None).cast("struct<p:double,s:double,i:double>")),
-                  F.slice(entries, 1, F.greatest(n - 1, F.lit(0))))
-    return F.arrays_zip(toks.alias("w"), _shifted(toks, 1).alias("p1"), _shifted(toks, 2).alias("p2"),
-                        entries.alias("e"), pe.alias("pe"))
-
-
-def token_marks(context: Column) -> Column:
-    """Per token: struct(scored, modifier, pol, subj) from :func:`token_context` rows."""
-    def mark(z):
-        own, before = z["e"], z["pe"]
-        scored = own.isNotNull() & (own["i"] == 1.0)
-        modifier = own.isNotNull() & (own["i"] != 1.0)
-        prev_mod = before.isNotNull() & (before["i"] != 1.0)
-        mult = F.when(prev_mod, before["i"]).otherwise(F.lit(1.0))
-        negated = (F.coalesce(is_negation(z["p1"]), F.lit(False))
-                   | (prev_mod & F.coalesce(is_negation(z["p2"]), F.lit(False))))
-        pol = own["p"] * mult * F.when(negated, F.lit(-0.5)).otherwise(F.lit(1.0))
-        subj = own["s"] * mult
-        return F.struct(scored.alias("scored"), modifier.alias("modifier"),
-                        F.when(scored, F.least(F.greatest(pol, F.lit(-1.0)), F.lit(1.0))).alias("pol"),
-                        F.when(scored, F.least(F.greatest(subj, F.lit(0.0)), F.lit(1.0))).alias("subj"))
-    return F.transform(context, mark)
-
-
-def mean_scores(marks: Column, has_text: Column) -> Column:
-    """struct(polarity, subjectivity): means over scored tokens, 0 when none, null without text."""
-    init = F.struct(F.lit(0.0).alias("p"), F.lit(0.0).alias("s"), F.lit(0).alias("n"))
-    total = F.aggregate(marks, init, lambda acc, m: F.when(
-        m["scored"], F.struct((acc["p"] + m["pol"]).alias("p"), (acc["s"] + m["subj"]).alias("s"),
-                              (acc["n"] + 1).alias("n"))).otherwise(acc))
-    n = total["n"]
-    return F.when(has_text, F.struct(
-        F.when(n > 0, total["p"] / n).otherwise(F.lit(0.0)).alias("polarity"),
-        F.when(n > 0, total["s"] / n).otherwise(F.lit(0.0)).alias("subjectivity")))
-
-
-def _marked(df: DataFrame, lex: Column, text: str, keep: list[str]) -> DataFrame:
-    """Stages: tokens, lexicon entries, aligned context, per-token marks."""
-    staged = df.select(*keep, F.col(text).isNotNull().alias("_has"),
-                       F.coalesce(tokens(text), F.array().cast("array<string>")).alias("_toks"))
-    looked = staged.select(*keep, "_has", "_toks", lexicon_entries(F.col("_toks"), lex).alias("_ent"))
-    context = looked.select(*keep, "_has", "_toks", token_context(F.col("_toks"), F.col("_ent")).alias("_ctx"))
-    return context.select(*keep, "_has", "_toks", token_marks(F.col("_ctx")).alias("_m"))
-
-
-def add_scores(df: DataFrame, lex: Column, text: str = "lyrics") -> DataFrame:
-    """``df`` with ``polarity`` and ``subjectivity`` of ``text``, scored inside each row."""
-    cols = df.columns
-    scored = _marked(df, lex, text, cols).select(*cols, mean_scores(F.col("_m"), F.col("_has")).alias("_sc"))
-    return scored.select(*cols, F.col("_sc.polarity").alias("polarity"),
-                         F.col("_sc.subjectivity").alias("subjectivity"))
-
-
-def add_token_counts(df: DataFrame, lex: Column, text: str = "lyrics") -> DataFrame:
-    """``df`` with ``tokens``, ``scored`` and ``modifiers`` counts of ``text`` (0 for null)."""
-    cols = df.columns
-    marked = _marked(df, lex, text, cols)
-    return marked.select(*cols, F.size("_toks").cast("long").alias("tokens"),
-                         F.size(F.filter("_m", lambda m: m["scored"])).cast("long").alias("scored"),
-                         F.size(F.filter("_m", lambda m: m["modifier"])).cast("long").alias("modifiers"))
-
 
 def token_frame(df: DataFrame, keys: list[str], text: str) -> DataFrame:
     """One row per token: keys, has_text, pos, word and the two previous words.
@@ -193,15 +75,6 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
 
     ``key`` must identify rows; ``carry`` names small columns to pass along.
     """
-    lex = inline_lexicon(lexicon)
-    if lex is not None:
-        return add_scores(df.select(key, *carry, text), lex, text).drop(text)
-    return score_sentiment_joined(df, lexicon, key, text, carry)
-
-
-def score_sentiment_joined(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
-                           text: str = "lyrics", carry: tuple[str, ...] = ()) -> DataFrame:
-    """The explode-and-join plan of :func:`score_sentiment`, for lexicons too large to inline."""
     keys = [key, *carry]
     t = token_scores(df, keys, text, lexicon)
     agg = t.groupBy(*keys, "has_text").agg(F.avg("pol").alias("p"), F.avg("subj").alias("s"))
@@ -214,7 +87,4 @@ def score_sentiment_joined(df: DataFrame, lexicon: DataFrame, key: str = "msg_id
 def with_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
                    text: str = "lyrics") -> DataFrame:
     """``df`` plus ``polarity`` and ``subjectivity`` of its ``text`` column."""
-    lex = inline_lexicon(lexicon)
-    if lex is not None:
-        return add_scores(df, lex, text)
-    return df.join(score_sentiment_joined(df.select(key, text), lexicon, key, text), key, "left")
+    return df.join(score_sentiment(df.select(key, text), lexicon, key, text), key, "left")

@@ -35,10 +35,10 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[str],
         *keys, *[F.col(f"_best.{c}").alias(c) for c in order + [v for v in values if v not in order]])
 
 
-def latest_messages(decoded: DataFrame) -> DataFrame:
+def latest_messages(decoded: DataFrame, columns: tuple[str, ...] | list[str] = ("genre", "country", "lyrics")) -> DataFrame:
     """The newest accepted lyrics message of each title (null titles are rejected)."""
     return latest_per_key(decoded.where(F.col("title").isNotNull()), "title",
-                          ["sent_at", "msg_id"], ["genre", "country", "lyrics"])
+                          ["sent_at", "msg_id"], list(columns))
 
 
 def score_and_label(latest: DataFrame, lexicon: DataFrame, centres) -> DataFrame:

@@ -37,10 +37,10 @@ def songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_songs(lyrics(spark, data_dir), lexicon(spark, data_dir), centres(spark, data_dir))
 
 
-def song_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_rows(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """The stored songs without scores or clusters, for panels that never read them.
 
-    Same rows and keys as :func:`songs` (newest message per title), minus
-    the sentiment and clustering work.
+    Same rows and keys as :func:`songs` (newest message per title); of the
+    genre, country and lyrics only ``columns`` are read and shuffled.
     """
-    return latest_messages(lyrics(spark, data_dir)).withColumnRenamed("sent_at", "processed_at")
+    return latest_messages(lyrics(spark, data_dir), columns).withColumnRenamed("sent_at", "processed_at")

@@ -35,12 +35,15 @@ def decode_lyrics_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write release messages that cannot be looked up to their own table, with a reason."""
-    raw = read_table(spark, data_dir, "release_messages")
-    _, bad = split_messages(raw)
-    path = run_folder(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write release messages that cannot be looked up to their own table, with a reason.
+
+    The other messages are passed on unchanged, to a table beside it.
+    """
+    good, bad = split_messages(read_table(spark, data_dir, "release_messages"))
+    folder = run_folder(spark, "quarantine")
+    good.write.parquet(f"{folder}/passed")
+    bad.write.parquet(f"{folder}/quarantined")
+    return spark.read.parquet(f"{folder}/quarantined")
 
 
 def message_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +137,9 @@ def attach_lyrics_message(spark: SparkSession, data_dir: str) -> DataFrame:
     found = lk.lookup_lyrics(inputs.releases(spark, data_dir), inputs.catalog(spark, data_dir)) \
         .where(F.col("status") == lk.FOUND).select("msg_id", "track_id")
     texts = clean_catalog_lyrics(spark, data_dir).withColumnRenamed("lyrics", "clean")
-    obj = F.from_json(F.col("value").cast("string"), "map<string,string>")
+    obj = F.from_json(F.col("value").cast("string"), "map<string,variant>")  # keeps every value's type
     kept = F.map_filter(obj, lambda k, v: k != F.lit("Lyrics"))
-    value = F.to_json(F.map_concat(kept, F.create_map(F.lit("Lyrics"), F.col("clean"))))
+    value = F.to_json(F.map_concat(kept, F.create_map(F.lit("Lyrics"), F.col("clean").cast("variant"))))
     out = (raw.select("msg_id", "value").join(found, "msg_id")
            .join(texts, "track_id", "left")
            .select("msg_id", value.alias("value")))
@@ -203,14 +206,13 @@ def duplicate_sighting_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, data_dir: str, late_after: int = 3600) -> DataFrame:
-    """Daily messages that reached the topic more than an hour after their event time."""
+    """Per day: messages with an event time, and how many of them came more than an hour late."""
     rel = inputs.releases(spark, data_dir).where(F.col("event_at").isNotNull())
     lag = F.unix_seconds("sent_at") - F.unix_seconds("event_at")
     return (rel.select(F.to_date("sent_at").alias("day"), lag.alias("lag"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("lag") > late_after).alias("late"),
-                 F.max("lag").alias("max_lag_seconds"))
-            .where(F.col("late") > 0))
+                 F.max("lag").alias("max_lag_seconds")))
 
 
 def _tagged(spark, data_dir) -> DataFrame:
@@ -293,3 +295,16 @@ def approx_top_genre_tags(spark: SparkSession, data_dir: str, share: float = 0.0
     counts = _tagged(spark, data_dir).groupBy("tag").agg(F.count(F.lit(1)).alias("est_count"))
     total = counts.agg(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= F.lit(share) * total)
+
+
+def release_activity_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and new releases per UTC weekday (1 is Monday) and hour, all 168 hours of a week present."""
+    rel = inputs.releases(spark, data_dir)
+    hour_of = lambda at: [(F.weekday(at) + 1).alias("weekday"), F.hour(at).alias("hour")]
+    messages = rel.groupBy(*hour_of("sent_at")).agg(F.count(F.lit(1)).alias("messages"))
+    first = rel.where(F.col("title").isNotNull()).groupBy("title").agg(F.min("sent_at").alias("first"))
+    releases = first.groupBy(*hour_of("first")).agg(F.count(F.lit(1)).alias("releases"))
+    week = spark.range(168).select((F.floor(F.col("id") / 24) + 1).cast("int").alias("weekday"),
+                                   (F.col("id") % 24).cast("int").alias("hour"))
+    return (week.join(messages, ["weekday", "hour"], "left").join(releases, ["weekday", "hour"], "left")
+            .na.fill(0, ["messages", "releases"]))

@@ -10,7 +10,7 @@ from moodflow.functions.text import split_tags, tokens
 from moodflow.operators import dashboard
 from moodflow.operators.lookup import with_title_keys
 from moodflow.operators.moods import assign_moods, fit_moods, nearest_centre, save_moods
-from moodflow.operators.sentiment import add_token_counts, inline_lexicon, score_sentiment, token_scores
+from moodflow.operators.sentiment import score_sentiment, token_scores
 from moodflow.operators.store import STORED_COLUMNS, SongStore, stored_songs
 from moodflow.plans import inputs
 from moodflow.session import run_folder
@@ -42,22 +42,22 @@ def upsert_scored_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_song_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.record_count(inputs.song_rows(spark, data_dir), "songs")
+    return dashboard.record_count(inputs.song_rows(spark, data_dir, []), "songs")
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most frequent whole genre strings with their share of the ten."""
-    return dashboard.top_terms(inputs.song_rows(spark, data_dir), "genre", 10)
+    return dashboard.top_terms(inputs.song_rows(spark, data_dir, ["genre"]), "genre", 10)
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most frequent whole country strings with their share of the ten."""
-    return dashboard.top_terms(inputs.song_rows(spark, data_dir), "country", 10)
+    return dashboard.top_terms(inputs.song_rows(spark, data_dir, ["country"]), "country", 10)
 
 
 def songs_over_time(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Stored songs per automatic time bucket of processing time, empty buckets included."""
-    return dashboard.date_histogram(inputs.song_rows(spark, data_dir), "processed_at", start, end)
+    return dashboard.date_histogram(inputs.song_rows(spark, data_dir, []), "processed_at", start, end)
 
 
 def songs_per_day_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,21 +161,16 @@ def artist_mood_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_coverage_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored song: tokens, scored tokens, modifier tokens and scored share."""
-    songs = inputs.song_rows(spark, data_dir).select("title", "lyrics")
-    lexicon = inputs.lexicon(spark, data_dir)
-    lex = inline_lexicon(lexicon)
-    if lex is not None:
-        counts = add_token_counts(songs, lex).drop("lyrics")
-    else:
-        t = token_scores(songs, ["title"], "lyrics", lexicon)
-        counts = t.groupBy("title").agg(F.count("word").alias("tokens"), F.count_if("is_scored").alias("scored"),
-                                        F.count_if("is_modifier").alias("modifiers"))
+    songs = inputs.song_rows(spark, data_dir, ["lyrics"]).select("title", "lyrics")
+    t = token_scores(songs, ["title"], "lyrics", inputs.lexicon(spark, data_dir))
+    counts = t.groupBy("title").agg(F.count("word").alias("tokens"), F.count_if("is_scored").alias("scored"),
+                                    F.count_if("is_modifier").alias("modifiers"))
     return counts.withColumn("coverage", (F.col("scored") / F.nullif(F.col("tokens"), F.lit(0))).cast("double"))
 
 
 def lyrics_word_frequencies(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words of the stored lyrics, with the songs holding them."""
-    songs = inputs.song_rows(spark, data_dir)
+    songs = inputs.song_rows(spark, data_dir, ["lyrics"])
     per_song = (songs.select("title", F.explode(tokens("lyrics")).alias("word"))
                 .groupBy("word", "title").agg(F.count(F.lit(1)).alias("n")))
     words = per_song.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("songs"))
@@ -218,3 +213,18 @@ def fit_mood_clusters(spark: SparkSession, data_dir: str, k: int = 3, seed: int
     return (table.join(sizes, "cluster", "left")
             .select("cluster", "polarity", "subjectivity",
                     F.coalesce("songs", F.lit(0)).cast("long").alias("songs")))
+
+
+def mood_transitions_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each artist's next release moves from one mood cluster to another, or stays.
+
+    Songs are in order of their earliest event time, those without one last, then by title.
+    """
+    songs = with_title_keys(inputs.songs(spark, data_dir).select("title", "cluster")).where("valid and cluster is not null")
+    released = (inputs.lyrics(spark, data_dir).where(F.col("title").isNotNull())
+                .groupBy("title").agg(F.min("event_at").alias("released_at")))
+    in_order = Window.partitionBy("artist_key").orderBy(F.asc_nulls_last("released_at"), "title")
+    moves = (songs.join(released, "title").select(
+        "artist_key", F.col("cluster").alias("from_cluster"), F.lead("cluster").over(in_order).alias("to_cluster"))
+        .where(F.col("to_cluster").isNotNull()))
+    return moves.groupBy("artist_key", "from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("moves"))

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.operators import dashboard
+from moodflow.operators.moods import nearest_centre
 from moodflow.operators.sentiment import score_sentiment
 from moodflow.operators.store import STORED_COLUMNS
 from moodflow.plans import inputs
 from moodflow.session import run_folder
 from moodflow.sources import archive
 from moodflow.sources.tables import read_table, read_table_stream
-from moodflow.sources.topics import Topic
+from moodflow.sources.topics import Topic, decode_lyrics_messages
 from moodflow.streaming import enrichment as enr
 from moodflow.streaming import moods as ms
 from moodflow.streaming import pages as ps
@@ -117,6 +118,30 @@ def warmup_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def scored_batch_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` scored and labelled messages of every hour of the lyrics stream, also printed as it runs."""
+    run = run_folder(spark, "preview")
+    lexicon = inputs.lexicon(spark, data_dir)
+    cluster, _ = nearest_centre(inputs.centres(spark, data_dir))
+    in_order = Window.partitionBy("batch_start").orderBy("sent_at", "msg_id")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600)
+
+    def first(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("position", F.row_number().over(in_order)).where(F.col("position") <= n)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        messages = decode_lyrics_messages(batch).where(F.col("title").isNotNull()).withColumn("batch_start", hour)
+        scored = score_sentiment(first(messages), lexicon, carry=("batch_start", "sent_at", "title"))
+        scored.withColumn("cluster", cluster).write.mode("overwrite").parquet(f"{run}/rows/batch_id={batch_id}")
+        shown = spark.read.parquet(f"{run}/rows/batch_id={batch_id}")
+        first(shown).orderBy("batch_start", "position").show(n)
+
+    run_batches(read_table_stream(spark, data_dir, "lyrics_messages"), process, f"{run}/checkpoint")
+    # An hour can arrive in several micro-batches, so the first rows are picked once more.
+    return first(spark.read.parquet(f"{run}/rows")).select(
+        "batch_start", "position", "msg_id", "title", "polarity", "subjectivity", "cluster")
+
+
 # ---- archive -------------------------------------------------------------------------
 
 def read_archive_releases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,37 +11,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry heavy per-row work (JSON, HTML, lyrics text).
-WIDE_WORK = {"release_messages", "lyrics_messages", "listing_pages", "lyrics_catalog", "archive_files"}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``<data_dir>/<name>.parquet`` with its declared schema.
-
-    A large table arrives as many files and row groups and is scanned in
-    parallel as it is.  When a table with heavy per-row work is stored as
-    fewer splits than the cluster has cores (a small or single-file table),
-    its rows are spread round-robin first so every core parses.
-    """
+    """Read one input table, a file or a folder of files, with its declared schema."""
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
-    df = reader.parquet(table_path(data_dir, name))
-    if name in WIDE_WORK:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow a table folder as a stream: files present now first, then new ones.
+    """Follow a table as a stream: files present now first, then new ones.
 
-    ``data_dir`` may hold one ``<name>.parquet`` file or a folder of that name
-    with many part files; new files dropped into it become new micro-batches.
+    ``<data_dir>/<name>.parquet`` may be one file or a folder with many part
+    files; new files dropped into the folder become new micro-batches.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+    # Written as a pattern, the path may name a single file; a plain path has to be a folder.
+    return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")

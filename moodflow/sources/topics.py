@@ -26,8 +26,8 @@ def iso_instant(c: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as one JSON object."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the text parses as a JSON object and nothing follows its last brace."""
+    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*\z"), F.lit(False))
 
 
 def decode_release_messages(raw: DataFrame) -> DataFrame:

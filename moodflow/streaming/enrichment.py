@@ -48,10 +48,10 @@ SUMMARY = T.StructType([
 
 def with_lyrics_key(messages: DataFrame, texts: DataFrame) -> DataFrame:
     """``value`` of each message's own JSON object plus ``Lyrics`` from ``texts.clean``."""
-    obj = F.from_json(F.col("value").cast("string"), "map<string,string>")
+    obj = F.from_json(F.col("value").cast("string"), "map<string,variant>")  # keeps every value's type
     kept = F.map_filter(obj, lambda k, v: k != F.lit("Lyrics"))
     return messages.join(texts, "track_id", "left").select(
-        "msg_id", F.to_json(F.map_concat(kept, F.create_map(F.lit("Lyrics"), F.col("clean")))).alias("value"))
+        "msg_id", F.to_json(F.map_concat(kept, F.create_map(F.lit("Lyrics"), F.col("clean").cast("variant")))).alias("value"))
 
 
 class Enrichment:

@@ -27,7 +27,8 @@ def split_table(src_folder, name, order, parts, dest):
     paths = []
     for i in range(parts):
         chunk = table.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
-        path = os.path.join(dest, f"{name}_part{i:03d}.parquet")
+        os.makedirs(os.path.join(dest, f"{name}.parquet"), exist_ok=True)
+        path = os.path.join(dest, f"{name}.parquet", f"part-{i:03d}.parquet")
         paths.append((path, chunk))
     return paths
 
@@ -155,9 +156,10 @@ def test_warmup_gate_and_single_fit(spark, scratch, sizes, fit_batch, stored):
     texts = ["happy", "sad", "cold", "happy cold", "sad sad cold", "nothing here"]
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
+    os.makedirs(os.path.join(inbox, "lyrics_messages.parquet"))
     files, next_id = [], 0
     for b, n in enumerate(sizes):
-        files.append(_lyrics_file(os.path.join(inbox, f"lyrics_messages_part{b:03d}.parquet"),
+        files.append(_lyrics_file(os.path.join(inbox, "lyrics_messages.parquet", f"part-{b:03d}.parquet"),
                                   [texts[(next_id + i) % len(texts)] for i in range(n)], next_id))
         next_id += n
     state, cp = os.path.join(scratch, "state"), os.path.join(scratch, "cp")

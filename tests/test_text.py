@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from moodflow.functions.text import clean_lyrics, lookup_key, split_tags, title_parts, title_parts_compat
 from moodflow.operators.sentiment import score_sentiment
 
-# Made-up release titles for the test: (title, compat artist/song, parsed parts).
+# Made-up release titles for the test, one for each parsing rule: (title, compat artist/song, parsed parts).
 TITLES = [
-    ("Ashvale - The Void [single] (2023)", ("Ashvale ", " the void "), ("Ashvale", "The Void", "single", 2023)),
-    ("The Mourn - Terminal (2023)", ("The Mourn ", " terminal "), ("The Mourn", "Terminal", None, 2023)),
-    ("K-Nox Rider - Who I Am [single] (2023)", ("K", "nox rider "), ("K-Nox Rider", "Who I Am", "single", 2023)),
-    ("GRAVEN - Anti-Static [single] (2023)", ("GRAVEN ", " anti"), ("GRAVEN", "Anti-Static", "single", 2023)),
-    ("Orvane - Rewire (Deluxe Edition) (2023)", ("Orvane ", " rewire (deluxe edition) "),
-     ("Orvane", "Rewire (Deluxe Edition)", None, 2023)),
+    # All parts.
+    ("Nine Lamps - Paper Harbour [EP] (2024)", ("Nine Lamps ", " paper harbour "), ("Nine Lamps", "Paper Harbour", "EP", 2024)),
+    # No kind.
+    ("Nine Lamps - Tin Roof (2024)", ("Nine Lamps ", " tin roof "), ("Nine Lamps", "Tin Roof", None, 2024)),
+    # A hyphen inside the artist, and inside the song.
+    ("Lo-Tide Club - Sand [single] (2024)", ("Lo", "tide club "), ("Lo-Tide Club", "Sand", "single", 2024)),
+    ("Nine Lamps - Re-Entry [single] (2024)", ("Nine Lamps ", " re"), ("Nine Lamps", "Re-Entry", "single", 2024)),
+    # Brackets that are no year.
+    ("Nine Lamps - Kite (Night Take) (2024)", ("Nine Lamps ", " kite (night take) "),
+     ("Nine Lamps", "Kite (Night Take)", None, 2024)),
     ("Band - 1984 [single] (2023)", ("Band ", ""), ("Band", "1984", "single", 2023)),
     ("No separator", (None, None), (None, None, None, None)),
     (" Padded - Song (2023) ", (" Padded ", " song ("), (" Padded", "Song (2023) ", None, None)),
@@ -93,24 +97,6 @@ def test_tags_and_keys(spark):
     assert rows[2]["t"] is None
 
 
-def test_inline_and_joined_scoring_agree(spark, data_root):
-    import os
-
-    from moodflow.operators.sentiment import score_sentiment_joined
-    from moodflow.plans import inputs
-    folder = os.path.join(data_root, "odd")
-    msgs = inputs.lyrics(spark, folder).select("msg_id", "lyrics")
-    lex = inputs.lexicon(spark, folder)
-    inline = {r[0]: (r[1], r[2]) for r in score_sentiment(msgs, lex).collect()}
-    joined = {r[0]: (r[1], r[2]) for r in score_sentiment_joined(msgs, lex).collect()}
-    assert inline.keys() == joined.keys()
-    for k, (p, s) in inline.items():
-        q, t = joined[k]
-        assert (p is None) == (q is None)
-        if p is not None:
-            assert p == pytest.approx(q, abs=1e-12) and s == pytest.approx(t, abs=1e-12)
-
-
 def test_lexicon_words_with_quotes(spark):
     lex = spark.createDataFrame([("can't", -0.5, 0.5, 1.0), ("o'er", 0.25, 0.75, 1.0)],
                                 "word string, polarity double, subjectivity double, intensity double")
