@@ -6,13 +6,15 @@ values are computed and every pair of collections forms the key of one table:
 
 Documents with equal shingle sets become one representative first.  Inside a
 bucket nobody meets everybody: members are linked to the bucket's smallest
-document, links are confirmed on the full shingle sets, and only documents that
-this leaves in different components are compared again, across components.
+document and to a few others picked by hash, links are confirmed on the full
+shingle sets, and only documents that this leaves in different components are
+compared with all others there.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,9 @@ from moodflow.llm.graph import components
 
 COLLECTIONS = 12
 VALUES = 3
+PARTNER_TURNS = 2
+SMALL_GROUP = 50
+BLOCK_DOCS = 2000
 _SEEDS = mix(np.arange(1, 2 * COLLECTIONS * VALUES + 1, dtype=np.uint64)).reshape(2, -1)
 
 
@@ -83,6 +88,72 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                       ).select("a", "b")
 
 
+def _labelled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Bucket members with their component so far."""
+    return stored(buckets.join(groups, "id", "left").select(
+        "key", "id", "n", F.coalesce("component", "id").alias("component")), "bucket-components")
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Distinct pairs from rows where a member met another one of a different component."""
+    return (met.where("component != other_component")
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+
+
+def _links_across(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between bucket members that are still in different components.
+
+    The largest component of a bucket is its main one; every other member is an
+    outsider there and has to be compared with all the rest.  Around a small
+    component these pairs are joined.  Around a large one they would be too many
+    rows, so blocks of outsiders meet blocks of members inside tasks, and only
+    links come out.
+    """
+    main = labelled.groupBy("key").agg(F.mode("component").alias("main"))
+    apart = labelled.join(main, "key").where("component != main").select(
+        "key", "main", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
+    outside = apart.select("main", F.col("other").alias("id"), F.col("other_component").alias("component")).distinct()
+    inside = (labelled.select(F.col("component").alias("main"), "id", "component").distinct()
+              .join(outside.select("main").distinct(), "main", "left_semi").union(outside))
+    blocks = stored(inside.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"),
+                                               (F.count(F.lit(1)) > SMALL_GROUP).alias("large")), "near-blocks")
+
+    close = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    few = apart.join(blocks.where("not large"), "main").drop("main", "blocks", "large")
+    small = _confirmed(_pairs(labelled.join(few, "key").where(close)), sets, percent)
+
+    one = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    large = blocks.where("large").select("main", "blocks")
+    left = outside.join(large, "main").join(sets, "id").select(
+        "main", one.alias("x"), each.alias("y"), "id", "component", "shingles"
+    ).toDF("main", "x", "y", "id", "component", "shingles")  # columns of its own, apart from the other side's
+    right = inside.join(large, "main").join(sets, "id").select(
+        "main", each.alias("x"), one.alias("y"), "id", "component", "shingles")
+    kind = labelled.schema["id"].dataType.simpleString()
+    across = left.groupBy("main", "x", "y").cogroup(right.groupBy("main", "x", "y")).applyInPandas(
+        _compare(percent), f"a {kind}, b {kind}")
+    return small.union(across)
+
+
+def _compare(percent: int):
+    """Compare every left document with all right ones; one link to each other component is enough."""
+    def work(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(left) and len(right):
+            sizes = right["shingles"].map(len).to_numpy()
+            values, numbers = np.unique(np.concatenate(right["shingles"].to_list()), return_inverse=True)
+            starts = np.cumsum(sizes) - sizes
+            for doc, component, shingles in zip(left["id"], left["component"], left["shingles"]):
+                own = np.isin(values, shingles, assume_unique=True).astype(np.int32)
+                shared = np.add.reduceat(own[numbers], starts)
+                near = 100 * shared >= percent * (sizes + len(shingles) - shared)
+                near = right[near & (right["component"] != component).to_numpy()].drop_duplicates("component")
+                found += [(doc, other) for other in near["id"]]
+        return pd.DataFrame(found, columns=["a", "b"])
+    return work
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``(id, n_shingles, component)`` for every row of ``docs``.
@@ -118,20 +189,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = stored(_confirmed(stars, sets, percent), "near-links")
     groups = components(links)
 
-    # What is left: members of a bucket whose component is not that of its centre, against all others there.
-    labelled = (buckets.join(groups, "id", "left")
-                .select("key", "id", "n", "centre", F.coalesce("component", "id").alias("component")))
-    centres = groups.select(F.col("id").alias("centre"), F.col("component").alias("main"))
-    labelled = stored(labelled.join(centres, "centre", "left")
-                      .withColumn("main", F.coalesce("main", "centre")), "bucket-components")
-    apart = labelled.where("component != main").select(
-        "key", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-    open_keys = apart.select("key").distinct()
-    rest = (labelled.join(open_keys, "key", "left_semi").join(apart, "key")
-            .where((F.col("component") != F.col("other_component"))
-                   & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")))
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    links = links.union(_confirmed(rest, sets, percent))
+    # Then against one member of each bucket, picked by a hash; a few turns join nearly all that belongs together.
+    for turn in range(PARTNER_TURNS):
+        labelled = _labelled(buckets, groups)
+        partners = labelled.groupBy("key").agg(F.min(F.struct(
+            F.xxhash64("id", F.lit(turn)).alias("order"), F.col("id").alias("other"),
+            F.col("component").alias("other_component"))).alias("p")).select("key", "p.*")
+        links = links.union(stored(_confirmed(_pairs(labelled.join(partners, "key")), sets, percent), "near-links"))
+        groups = components(links)
+
+    links = links.union(stored(_links_across(_labelled(buckets, groups), sets, percent), "near-links"))
     groups = components(links)
 
     classes = (distinct.select("same", F.col("id").alias("first")).join(
