@@ -91,7 +91,7 @@ def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([
         pa.array([name], pa.int64()), one(ids.to_pylist(), ids.type), one(learn.tolist(), pa.bool_()),
         one([len(t) for t in texts], pa.int64()), one(tokens, pa.int64()), one(distinct, pa.int32()),
-        pa.array([all_codes.tobytes()], pa.binary()), pa.array([all_times.tobytes()], pa.binary()),
+        pa.array([np.diff(all_codes, prepend=np.int32(0)).tobytes()], pa.binary()), pa.array([all_times.tobytes()], pa.binary()),
         one(list(number), pa.binary()), one(learned, pa.int64())],
         names=["batch", "ids", "learn", "bytes", "tokens", "distinct", "codes", "times", "words", "learned"])
 
@@ -167,7 +167,8 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
         part = row["slice"].values
         order = np.argsort(part.field(0).to_numpy())
         n, chance = part.field(1).to_numpy()[order], part.field(2).to_numpy()[order]
-        codes, times = np.frombuffer(row["codes"].as_py(), np.int32), np.frombuffer(row["times"].as_py(), np.int32)
+        # The words of a text are in order, so the steps between them are stored; they are small.
+        codes, times = np.cumsum(np.frombuffer(row["codes"].as_py(), np.int32)), np.frombuffer(row["times"].as_py(), np.int32)
         distinct = row["distinct"].values.to_numpy()
         first = np.cumsum(distinct) - distinct
         base = np.add.reduceat(times * np.log10((n[codes] + 1) / (n_tokens + n_words + 1)), first)
