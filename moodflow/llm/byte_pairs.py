@@ -26,7 +26,7 @@ from moodflow.llm.common import map_batches, read_table, text_bytes
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-PIECE_CACHE_SIZE = 400_000
+PIECE_CACHE_SIZE = 1_000_000
 
 
 class BytePairEncoder(dict):
