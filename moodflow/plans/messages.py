@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.functions.text import clean_lyrics, split_tags, title_parts, title_parts_compat
+from moodflow.functions.text import clean_lyrics, lookup_key, split_tags, title_parts, title_parts_compat
 from moodflow.operators import lookup as lk
 from moodflow.operators import queue as q
+from moodflow.operators.misspelled import closest_tracks
 from moodflow.operators.neardup import near_duplicates
 from moodflow.operators.quarantine import REASONS, split_messages, with_reason
 from moodflow.operators.sentiment import score_sentiment
@@ -308,3 +309,11 @@ def release_activity_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame
                                    (F.col("id") % 24).cast("int").alias("hour"))
     return (week.join(messages, ["weekday", "hour"], "left").join(releases, ["weekday", "hour"], "left")
             .na.fill(0, ["messages", "releases"]))
+
+
+def closest_lyrics_for_misses(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """For titles that the catalog lacks, the track with lyrics whose artist and song are spelled almost the same."""
+    titles = lk.with_title_keys(_distinct_titles(spark, data_dir)).where("valid").select("title", "artist_key", "song_key")
+    tracks = inputs.catalog(spark, data_dir).where("lyrics is not null").select(
+        lookup_key("artist").alias("artist_key"), lookup_key("song").alias("song_key"), "added_at", "track_id")
+    return closest_tracks(titles, tracks, max_distance)

@@ -228,3 +228,26 @@ def mood_transitions_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
         "artist_key", F.col("cluster").alias("from_cluster"), F.lead("cluster").over(in_order).alias("to_cluster"))
         .where(F.col("to_cluster").isNotNull()))
     return moves.groupBy("artist_key", "from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("moves"))
+
+
+def genre_signature_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Per genre tag, the ``n`` words whose share of songs is furthest above their share of all other songs."""
+    songs = inputs.song_rows(spark, data_dir, ["genre", "lyrics"]).where("lyrics is not null")
+    # A null tag stands for all songs and a null word for any word, so one count gives shares and totals.
+    any_one = F.array(F.lit(None).cast("string"))
+    pairs = (songs.select(F.concat(any_one, F.coalesce(split_tags("genre"), F.array())).alias("tags"),
+                          F.concat(any_one, F.array_distinct(tokens("lyrics"))).alias("words"))
+             .select(F.explode("tags").alias("tag"), "words").select("tag", F.explode("words").alias("word")))
+    path = run_folder(spark, "tag-words")
+    pairs.groupBy("tag", "word").agg(F.count(F.lit(1)).alias("songs")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    all_songs = counts.where("tag is null and word is null").select(F.col("songs").alias("all_songs"))
+    with_word = counts.where("tag is null and word is not null").select("word", F.col("songs").alias("with_word"))
+    with_tag = counts.where("tag is not null and word is null").select("tag", F.col("songs").alias("with_tag"))
+    held = (counts.where("tag is not null and word is not null").join(with_word, "word").join(with_tag, "tag")
+            .withColumn("all_songs", all_songs.scalar()))
+    elsewhere = (F.col("with_word") - F.col("songs")) / F.nullif(F.col("all_songs") - F.col("with_tag"), F.lit(0))
+    excess = F.round(F.col("songs") / F.col("with_tag") - F.coalesce(elsewhere, F.lit(0.0)), 9)
+    best = Window.partitionBy("tag").orderBy(F.desc("excess"), "word")
+    return (held.withColumn("excess", excess).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("tag", "rank", "word", "songs", "excess"))

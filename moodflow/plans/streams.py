@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.operators import dashboard
-from moodflow.operators.moods import nearest_centre
+from moodflow.operators.moods import fit_moods, nearest_centre
 from moodflow.operators.sentiment import score_sentiment
 from moodflow.operators.store import STORED_COLUMNS
 from moodflow.plans import inputs
@@ -118,6 +118,42 @@ def warmup_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def warmup_threshold_study(spark: SparkSession, data_dir: str,
+                           thresholds: tuple[int, ...] = (30, 100, 300, 1000, 3000, 10_000)) -> DataFrame:
+    """How well mood clusters fitted on a warm-up of more and more rows serve all stored songs.
+
+    A threshold that the topic never exceeds, or with too few distinct scores, gives no rows.
+    """
+    over = [F.min(F.when(F.col("running_rows") > t, F.col("batch_start"))) for t in thresholds]
+    last_hours = dict(zip(thresholds, _gate(spark, data_dir).agg(*over).first()))
+    run = run_folder(spark, "warmup-study")
+    lexicon = inputs.lexicon(spark, data_dir)
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("sent_at") / 3600) * 3600)
+    msgs = inputs.lyrics(spark, data_dir).where("title is not null").withColumn("batch_start", hour)
+    needed = max((h for h in last_hours.values() if h), default=None)
+    score_sentiment(msgs.where(F.col("batch_start") <= F.lit(needed)), lexicon, carry=("batch_start",)).where(
+        "polarity is not null").write.parquet(f"{run}/training")
+    inputs.songs(spark, data_dir).where("polarity is not null").select("polarity", "subjectivity").write.parquet(f"{run}/songs")
+    training, songs = spark.read.parquet(f"{run}/training"), spark.read.parquet(f"{run}/songs")
+
+    study = spark.createDataFrame([], "threshold long, cluster int, polarity double, subjectivity double, "
+                                      "training_rows long, songs long, mean_sq_distance double")
+    for threshold, last_hour in last_hours.items():
+        rows = training.where(F.col("batch_start") <= F.lit(last_hour))
+        _, centres = fit_moods(rows) if last_hour else (None, [])
+        if not centres:
+            continue
+        cluster, distance = nearest_centre(centres)
+        sizes = rows.groupBy(cluster.alias("cluster")).agg(F.count(F.lit(1)).alias("training_rows"))
+        served = songs.groupBy(cluster.alias("cluster")).agg(F.count(F.lit(1)).alias("songs"))
+        found = (spark.createDataFrame(centres, "cluster int, polarity double, subjectivity double")
+                 .join(sizes, "cluster", "left").join(served, "cluster", "left"))
+        study = study.union(found.select(
+            F.lit(threshold).cast("long"), "cluster", "polarity", "subjectivity", F.coalesce("training_rows", F.lit(0)),
+            F.coalesce("songs", F.lit(0)), songs.agg(F.avg(distance * distance)).scalar()))
+    return study
+
+
 def scored_batch_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` scored and labelled messages of every hour of the lyrics stream, also printed as it runs."""
     run = run_folder(spark, "preview")
