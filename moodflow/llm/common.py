@@ -25,7 +25,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     lost executor, instead of computing the same rows again.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
