@@ -16,8 +16,10 @@ from moodflow.operators.sentiment import score_sentiment
 from moodflow.operators.store import latest_per_key
 from moodflow.plans import inputs
 from moodflow.session import run_folder
+from moodflow.sources import topics
 from moodflow.sources.tables import read_table
 from moodflow.sources.topics import Topic
+from moodflow.streaming.enrichment import with_lyrics_key
 
 FAR_FUTURE = "9999-12-31 23:59:59"
 DEFAULT_SWEEP_TIME = "2024-07-01 00:00:00"
@@ -135,15 +137,9 @@ def title_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_lyrics_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found release messages with cleaned lyrics added, published to the lyrics topic."""
     raw = read_table(spark, data_dir, "release_messages")
-    found = lk.lookup_lyrics(inputs.releases(spark, data_dir), inputs.catalog(spark, data_dir)) \
-        .where(F.col("status") == lk.FOUND).select("msg_id", "track_id")
-    texts = clean_catalog_lyrics(spark, data_dir).withColumnRenamed("lyrics", "clean")
-    obj = F.from_json(F.col("value").cast("string"), "map<string,variant>")  # keeps every value's type
-    kept = F.map_filter(obj, lambda k, v: k != F.lit("Lyrics"))
-    value = F.to_json(F.map_concat(kept, F.create_map(F.lit("Lyrics"), F.col("clean").cast("variant"))))
-    out = (raw.select("msg_id", "value").join(found, "msg_id")
-           .join(texts, "track_id", "left")
-           .select("msg_id", value.alias("value")))
+    found = lk.lookup_lyrics(topics.decode_release_messages(raw, keep=("value",)), inputs.catalog(spark, data_dir)) \
+        .where(F.col("status") == lk.FOUND)
+    out = with_lyrics_key(found, clean_catalog_lyrics(spark, data_dir).withColumnRenamed("lyrics", "clean"))
     topic = Topic("lyrics", folder=run_folder(spark, "lyrics-topic"))
     topic.publish(out.select(F.col("msg_id").cast("string").alias("key"), "value"), batch_id=0)
     return topic.read(spark).select(F.col("key").cast("long").alias("msg_id"), "value")

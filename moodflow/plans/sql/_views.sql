@@ -12,9 +12,9 @@ SELECT msg_id, topic_partition, msg_offset, sent_at,
        CASE WHEN is_obj AND regexp_full_match(coalesce(json_extract_string(v, '$."@timestamp"'), ''),
                  '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})')
             THEN TRY_CAST(json_extract_string(v, '$."@timestamp"') AS TIMESTAMPTZ) END AS event_at,
-       CASE WHEN is_obj THEN json_extract_string(v, '$.Genere') END AS genre,
-       CASE WHEN is_obj THEN json_extract_string(v, '$.Country') END AS country,
-       CASE WHEN is_obj THEN json_extract_string(v, '$.artists_songs') END AS title
+       CASE WHEN is_obj AND json_type(v, '$.Genere') = 'VARCHAR' THEN json_extract_string(v, '$.Genere') END AS genre,
+       CASE WHEN is_obj AND json_type(v, '$.Country') = 'VARCHAR' THEN json_extract_string(v, '$.Country') END AS country,
+       CASE WHEN is_obj AND json_type(v, '$.artists_songs') = 'VARCHAR' THEN json_extract_string(v, '$.artists_songs') END AS title
 FROM rel_raw
 
 -- view: lyr
@@ -22,10 +22,10 @@ SELECT msg_id, sent_at,
        CASE WHEN is_obj AND regexp_full_match(coalesce(json_extract_string(v, '$."@timestamp"'), ''),
                  '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})')
             THEN TRY_CAST(json_extract_string(v, '$."@timestamp"') AS TIMESTAMPTZ) END AS event_at,
-       CASE WHEN is_obj THEN json_extract_string(v, '$.Genere') END AS genre,
-       CASE WHEN is_obj THEN json_extract_string(v, '$.Country') END AS country,
-       CASE WHEN is_obj THEN json_extract_string(v, '$.artists_songs') END AS title,
-       CASE WHEN is_obj THEN json_extract_string(v, '$.Lyrics') END AS lyrics,
+       CASE WHEN is_obj AND json_type(v, '$.Genere') = 'VARCHAR' THEN json_extract_string(v, '$.Genere') END AS genre,
+       CASE WHEN is_obj AND json_type(v, '$.Country') = 'VARCHAR' THEN json_extract_string(v, '$.Country') END AS country,
+       CASE WHEN is_obj AND json_type(v, '$.artists_songs') = 'VARCHAR' THEN json_extract_string(v, '$.artists_songs') END AS title,
+       CASE WHEN is_obj AND json_type(v, '$.Lyrics') = 'VARCHAR' THEN json_extract_string(v, '$.Lyrics') END AS lyrics,
        is_obj
 FROM (SELECT msg_id, sent_at, decode(value) AS v,
              CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) = 'OBJECT' ELSE false END AS is_obj

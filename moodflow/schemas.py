@@ -5,13 +5,10 @@ from pyspark.sql import types as T
 S = T.StringType()
 
 # Keys of a message on the release topic.  "Genere" is the live topic's own spelling.
-RELEASE_VALUE = T.StructType([
-    T.StructField("Genere", S), T.StructField("Country", S),
-    T.StructField("artists_songs", S), T.StructField("@timestamp", S),
-])
+RELEASE_KEYS = ["Genere", "Country", "artists_songs", "@timestamp"]
 
 # Keys of a message on the lyrics topic.
-LYRICS_VALUE = T.StructType(RELEASE_VALUE.fields + [T.StructField("Lyrics", S)])
+LYRICS_KEYS = RELEASE_KEYS + ["Lyrics"]
 
 # Keys of an archived release file, which spells its keys differently.
 ARCHIVE_VALUE = T.StructType([

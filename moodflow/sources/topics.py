@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.schemas import LYRICS_VALUE, RELEASE_VALUE, TOPIC
+from moodflow.schemas import LYRICS_KEYS, RELEASE_KEYS
 
 
 def _value_text() -> Column:
@@ -25,24 +25,39 @@ def iso_instant(c: Column) -> Column:
     return F.when(ok, c.try_cast("timestamp"))
 
 
+def json_object(text: Column, keys: list[str]) -> Column:
+    """Struct of the given keys as variants; null unless the text is one JSON object and nothing else.
+
+    The text is read as the only element of an array, since the parser ignores what follows a complete value.
+    """
+    fields = ", ".join(f"`{key}` variant" for key in keys)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>")
+    return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+
+
+def json_string(value: Column) -> Column:
+    """The text of a JSON string; null for numbers, booleans, objects, arrays and nulls."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object and nothing follows its last brace."""
-    return F.coalesce(F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*\z"), F.lit(False))
+    """True when the text is one JSON object and nothing else."""
+    return json_object(text, ["any"]).isNotNull()
 
 
-def decode_release_messages(raw: DataFrame) -> DataFrame:
+def decode_release_messages(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, flat columns of release messages; every message gives one row.
 
     Keys are matched exactly (``Genere``, ``Country``, ``artists_songs``,
-    ``@timestamp``); unreadable values give nulls.
+    ``@timestamp``); unreadable values and values that are not strings give
+    nulls.  ``keep`` names columns of ``raw`` to pass along.
     """
-    # from_json gives all-null fields for anything but a JSON object.
-    v = F.from_json(_value_text(), RELEASE_VALUE)
+    v = json_object(_value_text(), RELEASE_KEYS)
     return raw.select(
-        "msg_id", "topic_partition", "msg_offset", "sent_at",
-        iso_instant(v["@timestamp"]).alias("event_at"),
-        v["Genere"].alias("genre"), v["Country"].alias("country"),
-        v["artists_songs"].alias("title"))
+        "msg_id", "topic_partition", "msg_offset", "sent_at", *keep,
+        iso_instant(json_string(v["@timestamp"])).alias("event_at"),
+        json_string(v["Genere"]).alias("genre"), json_string(v["Country"]).alias("country"),
+        json_string(v["artists_songs"]).alias("title"))
 
 
 def decode_lyrics_messages(raw: DataFrame, with_flag: bool = False) -> DataFrame:
@@ -50,14 +65,13 @@ def decode_lyrics_messages(raw: DataFrame, with_flag: bool = False) -> DataFrame
 
     ``with_flag`` adds ``is_object``: whether the value was a JSON object.
     """
-    text = _value_text()
-    v = F.from_json(text, LYRICS_VALUE)
-    extra = [is_json_object(text).alias("is_object")] if with_flag else []
+    v = json_object(_value_text(), LYRICS_KEYS)
+    extra = [v.isNotNull().alias("is_object")] if with_flag else []
     return raw.select(
         "msg_id", "sent_at", *extra,
-        iso_instant(v["@timestamp"]).alias("event_at"),
-        v["Genere"].alias("genre"), v["Country"].alias("country"),
-        v["artists_songs"].alias("title"), v["Lyrics"].alias("lyrics"))
+        iso_instant(json_string(v["@timestamp"])).alias("event_at"),
+        json_string(v["Genere"]).alias("genre"), json_string(v["Country"]).alias("country"),
+        json_string(v["artists_songs"]).alias("title"), json_string(v["Lyrics"]).alias("lyrics"))
 
 
 @dataclass(frozen=True)

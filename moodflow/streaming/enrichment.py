@@ -70,8 +70,7 @@ class Enrichment:
                 .join(self.left.read(before=before).select("title"), "title", "left_anti"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        raw = batch.select("msg_id", "sent_at", "value")
-        looked = lk.lookup_lyrics(decode_release_messages(batch), self.catalog).persist()
+        looked = lk.lookup_lyrics(decode_release_messages(batch, keep=("value",)), self.catalog).persist()
         counts = looked.groupBy().agg(
             F.max("sent_at").alias("clock"), F.count(F.lit(1)).alias("messages"),
             *[F.count_if(F.col("status") == s).alias(s)
@@ -81,8 +80,7 @@ class Enrichment:
             return
         clock = counts["clock"]
 
-        found = raw.join(looked.where(F.col("status") == lk.FOUND).select("msg_id", "track_id"), "msg_id")
-        published = with_lyrics_key(found, self.texts)
+        published = with_lyrics_key(looked.where(F.col("status") == lk.FOUND), self.texts)
 
         fresh = (q.enqueue_misses_unranked(looked)
                  .join(self.enqueued.read(before=batch_id).select("title"), "title", "left_anti"))

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from moodflow.functions.text import split_tags, tokens
 from moodflow.operators.misspelled import closest_tracks
 from moodflow.operators.polls import poll_gaps
+from moodflow.operators.quarantine import split_messages
 from moodflow.plans import inputs, messages, pages, songs, streams
+from moodflow.schemas import TOPIC
+from moodflow.sources.topics import decode_release_messages
 
 
 def edits(a, b):
@@ -92,3 +95,19 @@ def test_warmup_threshold_study(spark, data_root):
     assert [r["songs"] for r in study] == np.bincount(distances.argmin(1), minlength=3).tolist()
     assert all(r["mean_sq_distance"] == pytest.approx(distances.min(1).mean()) for r in study)
     assert streams.warmup_threshold_study(spark, folder, (10**9,)).count() == 0
+
+
+def test_only_whole_json_objects_and_strings_count(spark):
+    # Made-up messages.
+    values = ['{"artists_songs": "A - B", "Genere": 5}', '{"artists_songs": 12}', '{"artists_songs": "A - B"} junk',
+              '{"artists_songs": "A - B"} {"artists_songs": "A - B"}', '{"artists_songs": "A - B"}}', '["A - B"]', '', None,
+              ' {"artists_songs": "A - B"} \n', '{"artists_songs": null}', '{"artists_songs": "AB"}']
+    raw = spark.createDataFrame([(i, 0, i, dt.datetime(2024, 1, 1), None if v is None else bytearray(v.encode())) for i, v in enumerate(values)],
+                                TOPIC)
+    decoded = decode_release_messages(raw).orderBy("msg_id").collect()
+    assert [r["title"] for r in decoded] == ["A - B"] + [None] * 7 + ["A - B", None, "AB"]
+    assert {r["genre"] for r in decoded} == {None}
+    good, bad = split_messages(raw)
+    assert sorted(r["msg_id"] for r in good.collect()) == [0, 8]
+    assert [r["reason"] for r in bad.orderBy("msg_id").collect()] == [
+        "no_title", "not_json", "not_json", "not_json", "not_json", "not_json", "null_value", "no_title", "no_separator"]
