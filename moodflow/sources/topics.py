@@ -45,6 +45,16 @@ def is_json_object(text: Column) -> Column:
     return json_object(text, ["any"]).isNotNull()
 
 
+def _with_strings(raw: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """``columns``, the string under each key of the message, and whether the value was a JSON object.
+
+    Each step is a projection of its own, so that every value is parsed once.
+    """
+    parsed = raw.select(*columns, json_object(_value_text(), keys).alias("_message"))
+    return parsed.select(*columns, F.col("_message").isNotNull().alias("is_object"),
+                         *[json_string(F.col("_message")[key]).alias(key) for key in keys])
+
+
 def decode_release_messages(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, flat columns of release messages; every message gives one row.
 
@@ -52,12 +62,10 @@ def decode_release_messages(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     ``@timestamp``); unreadable values and values that are not strings give
     nulls.  ``keep`` names columns of ``raw`` to pass along.
     """
-    v = json_object(_value_text(), RELEASE_KEYS)
-    return raw.select(
-        "msg_id", "topic_partition", "msg_offset", "sent_at", *keep,
-        iso_instant(json_string(v["@timestamp"])).alias("event_at"),
-        json_string(v["Genere"]).alias("genre"), json_string(v["Country"]).alias("country"),
-        json_string(v["artists_songs"]).alias("title"))
+    columns = ["msg_id", "topic_partition", "msg_offset", "sent_at", *keep]
+    return _with_strings(raw, RELEASE_KEYS, columns).select(
+        *columns, iso_instant(F.col("@timestamp")).alias("event_at"), F.col("Genere").alias("genre"),
+        F.col("Country").alias("country"), F.col("artists_songs").alias("title"))
 
 
 def decode_lyrics_messages(raw: DataFrame, with_flag: bool = False) -> DataFrame:
@@ -65,13 +73,10 @@ def decode_lyrics_messages(raw: DataFrame, with_flag: bool = False) -> DataFrame
 
     ``with_flag`` adds ``is_object``: whether the value was a JSON object.
     """
-    v = json_object(_value_text(), LYRICS_KEYS)
-    extra = [v.isNotNull().alias("is_object")] if with_flag else []
-    return raw.select(
-        "msg_id", "sent_at", *extra,
-        iso_instant(json_string(v["@timestamp"])).alias("event_at"),
-        json_string(v["Genere"]).alias("genre"), json_string(v["Country"]).alias("country"),
-        json_string(v["artists_songs"]).alias("title"), json_string(v["Lyrics"]).alias("lyrics"))
+    return _with_strings(raw, LYRICS_KEYS, ["msg_id", "sent_at"]).select(
+        "msg_id", "sent_at", *(["is_object"] if with_flag else []),
+        iso_instant(F.col("@timestamp")).alias("event_at"), F.col("Genere").alias("genre"),
+        F.col("Country").alias("country"), F.col("artists_songs").alias("title"), F.col("Lyrics").alias("lyrics"))
 
 
 @dataclass(frozen=True)
