@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +29,18 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_CACHE_SIZE = 1_000_000
 
 
+def read_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    """Rank of each token, from lines of a token in base64 and its rank."""
+    pairs = [line.split() for line in rank_lines.splitlines() if line]
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 class BytePairEncoder(dict):
     """Maps a piece of text to the ids of its tokens, as little-endian 32-bit integers."""
 
     def __init__(self, rank_lines: bytes, pattern: str = PIECES):
         super().__init__()
-        pairs = [line.split() for line in rank_lines.splitlines() if line]
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = read_ranks(rank_lines)
         self.split = regex.compile(pattern).findall
         self.together: dict[tuple[bytes, bytes], bool] = {}
         self.automaton = ahocorasick.Automaton()
@@ -54,9 +58,6 @@ class BytePairEncoder(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text)))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
     def encode_piece(self, piece: bytes) -> list[bytes]:
         if piece in self.ranks:
             return [piece]
@@ -104,9 +105,32 @@ class BytePairEncoder(dict):
         return parts
 
 
-@lru_cache(maxsize=2)
-def _encoder(rank_lines: bytes, pattern: str) -> BytePairEncoder:
-    return BytePairEncoder(rank_lines, pattern)
+class _Encode:
+    """Encodes batches of texts.  What it remembers is freed at the end of the task."""
+
+    def __init__(self, rank_lines: Broadcast, pattern: str):
+        self.rank_lines, self.pattern, self.encoder = rank_lines, pattern, None
+
+    def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        if self.encoder is None:
+            self.encoder = BytePairEncoder(self.rank_lines.value, self.pattern)
+        ids = [self.encoder.encode(t.decode()) for t in text_bytes(batch.column("text"))]
+        return pa.record_batch([batch.column("row"), pa.array(ids, pa.binary())], names=["row", "ids"])
+
+
+class _Decode:
+    """Turns ids back into bytes; this needs the tokens alone."""
+
+    def __init__(self, rank_lines: Broadcast):
+        self.rank_lines, self.tokens = rank_lines, None
+
+    def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        if self.tokens is None:
+            self.tokens = {rank: token for token, rank in read_ranks(self.rank_lines.value).items()}
+        decoded = [b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                   for ids in batch.column("ids").to_pylist()]
+        return pa.record_batch([batch.column("row"), batch.column("ids"), pa.array(decoded, pa.binary())],
+                               names=["row", "ids", "decoded"])
 
 
 def _read(path: str) -> bytes:
@@ -123,27 +147,15 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PIECES, text_co
     lines hold a token in base64 and its rank.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(_read(rank_file))
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = _encoder(ranks.value, pattern)
-        ids = [encoder.encode(t.decode()) for t in text_bytes(batch.column("text"))]
-        return pa.record_batch([batch.column("row"), pa.array(ids, pa.binary())], names=["row", "ids"])
-
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
-    return map_batches(packed, work, f"row {packed.schema['row'].dataType.simpleString()}, ids binary", rows=1000)
+    return map_batches(packed, _Encode(ranks, pattern), f"row {packed.schema['row'].dataType.simpleString()}, ids binary", rows=1000)
 
 
-def decode_ids(encoded: DataFrame, rank_file: str, pattern: str = PIECES) -> DataFrame:
+def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that the ``ids`` of :func:`encode_texts` stand for."""
     ranks = encoded.sparkSession.sparkContext.broadcast(_read(rank_file))
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = _encoder(ranks.value, pattern)
-        decoded = pa.array([encoder.decode(i) for i in batch.column("ids").to_pylist()], pa.binary())
-        return pa.record_batch([batch.column("row"), batch.column("ids"), decoded], names=["row", "ids", "decoded"])
-
     kind = encoded.schema["row"].dataType.simpleString()
-    return map_batches(encoded, work, f"row {kind}, ids binary, decoded binary", rows=1000)
+    return map_batches(encoded, _Decode(ranks), f"row {kind}, ids binary, decoded binary", rows=1000)
 
 
 def default_rank_file() -> str:
