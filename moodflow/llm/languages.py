@@ -8,6 +8,8 @@ it raises the likelihood by more than a penalty that grows with the length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,17 @@ TURNS = 8
 # Letters of words: a-z and everything beyond ASCII; all else separates words.
 LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 UNDETERMINED = "und"
+BLOCK_BYTES = 1 << 20
+
+
+def text_blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in order, in blocks that end once they hold ``BLOCK_BYTES``; this bounds the arrays over letters."""
+    start = size = 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= BLOCK_BYTES or end == len(texts):
+            yield texts[start:end]
+            start, size = end, 0
 
 
 def word_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,7 +125,8 @@ def train_languages(labelled: DataFrame, rows_per_language: int = 5000, penalty:
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         langs, texts, out = np.array(batch.column("lang").to_pylist()), text_bytes(batch.column("text")), []
         for lang in np.unique(langs):
-            count = np.bincount(word_grams([texts[k] for k in np.flatnonzero(langs == lang)])[0], minlength=1 << BITS)
+            count = sum(np.bincount(word_grams(block)[0], minlength=1 << BITS)
+                        for block in text_blocks([texts[k] for k in np.flatnonzero(langs == lang)]))
             out += [(str(lang), int(gram), int(count[gram])) for gram in np.flatnonzero(count)]
         columns = list(zip(*out)) or [(), (), ()]
         return pa.record_batch([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int32()),
@@ -138,9 +152,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         model, found = shared.value, []
-        shares = model.proportions(text_bytes(batch.column("text")))
-        for share in shares.tolist():
-            found.append({name: s for name, s in zip(model.names, share) if s > 0.001})
+        for block in text_blocks(text_bytes(batch.column("text"))):
+            for share in model.proportions(block).tolist():
+                found.append({name: s for name, s in zip(model.names, share) if s > 0.001})
         best = [max(f, key=f.get) if f else UNDETERMINED for f in found]
         return pa.record_batch(
             [batch.column("row"), pa.array(best, pa.string()), pa.array([min(1.0, f.get(b, 0.0)) for f, b in zip(found, best)], pa.float64()),
