@@ -65,9 +65,14 @@ class Enrichment:
         self.texts = (catalog.where(F.col("lyrics").isNotNull())
                       .select("track_id", clean_lyrics("lyrics").alias("clean")))
 
-    def pending(self, before: int) -> DataFrame:
-        return (self.enqueued.read(before=before).drop("batch_id")
-                .join(self.left.read(before=before).select("title"), "title", "left_anti"))
+    def pending(self, batch_id: int, swept: bool) -> DataFrame:
+        """The queue with the misses of batch ``batch_id``, before or after its sweep.
+
+        Before the sweep, what an interrupted attempt at the same batch took out still counts as queued.
+        """
+        gone = self.left.read(before=batch_id + 1 if swept else batch_id)
+        return (self.enqueued.read(before=batch_id + 1).drop("batch_id")
+                .join(gone.select("title"), "title", "left_anti"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         looked = lk.lookup_lyrics(decode_release_messages(batch, keep=("value",)), self.catalog).persist()
@@ -93,7 +98,7 @@ class Enrichment:
         if (clock - since).total_seconds() >= SWEEP_EVERY_SECONDS:
             swept = True
             sweep_no = (last[1] or 0) + 1
-            queue = global_rank(self.pending(batch_id + 1), ["enqueued_at", "title"], "position")
+            queue = global_rank(self.pending(batch_id, swept=False), ["enqueued_at", "title"], "position")
             result = q.sweep(queue, self.catalog, F.lit(clock).cast("timestamp")).persist()
             hits = result.where("removed")
             message = F.to_json(F.struct(F.col("genre").alias("Genere"), F.col("country").alias("Country"),
@@ -114,7 +119,7 @@ class Enrichment:
                                                          F.lit(sweep_no).cast("long").alias("sweep_no")), batch_id)
             result.unpersist()
         self.topic.publish(published.select(F.col("msg_id").cast("string").alias("key"), "value"), batch_id)
-        queue_length = self.pending(batch_id + 1).count()
+        queue_length = self.pending(batch_id, swept=True).count()
         row = (clock, counts["messages"], counts[lk.FOUND], counts[lk.RETRY], counts[lk.UNKNOWN_ARTIST],
                counts[lk.INVALID], self.enqueued.read().where(F.col("batch_id") == batch_id).count(),
                swept, recovered, evicted, queue_length)
