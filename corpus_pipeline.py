@@ -19,9 +19,9 @@ from moodflow.llm.near_dedup import near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language and fill in languages that are missing."""
-    found = identify_languages(docs, train_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    lang = F.coalesce("row.lang", "lang_pred")
+    """Drop documents without a letter and fill in languages that are missing, as far as labels teach any."""
+    found = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), train_languages(docs))
+    lang = F.coalesce(F.col("row.lang").cast("string"), F.nullif("lang_pred", F.lit(UNDETERMINED)))
     return found.select(F.col("row").withField("lang", lang).alias("row")).select("row.*")
 
 

@@ -90,3 +90,10 @@ def test_pipeline(spark, data_root):
     assert out.where("not round_trip").count() == 0
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
+
+
+def test_pipeline_keeps_documents_without_labels(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, "12 !?", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == rows[:2]
