@@ -33,9 +33,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).where("id != component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one row of each group of near duplicates: the smallest id, and the first row among equal ids.
+
+    Rows are told apart by a key of their own, since ids can repeat.  It is stored, so that it stays the same
+    however often the rows are read.
+    """
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+                               .alias("row")), "keyed-documents")
+    groups = near_duplicates(keyed, id_col="key", text_col="row.text").select(F.col("id").alias("key"), "component")
+    kept = (groups.join(keyed.select("key", "row.doc_id"), "key").groupBy("component")
+            .agg(F.min(F.struct("doc_id", "key"))["key"].alias("key")).select("key"))
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -97,3 +97,11 @@ def test_pipeline_keeps_documents_without_labels(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert sorted(map(tuple, kept)) == rows[:2]
+
+
+def test_pipeline_keeps_one_row_of_each_group_when_ids_repeat(spark):
+    text, other = (" ".join(f"{w}{k}" for k in range(60)) for w in ("a", "b"))
+    rows = [(1, text), (1, text), (2, text + " end"), (2, other), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, text), (2, other), (3, None), (3, None)]
