@@ -12,6 +12,7 @@ other parts around it, and that region is taken from every page.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html import unescape
 
@@ -25,7 +26,7 @@ PAGES_PER_WRAPPER = 200
 MAX_DEPTH = 100  # what is nested deeper joins its ancestor at this depth; no text is lost
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements by how they behave: without content, with raw text, ended by their next sibling, inside a line of text.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -34,38 +35,62 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup "
                    "time tt u var wbr img".split())
-CONTAINERS = frozenset("html body div section main article center table tbody tr td".split())
+CONTAINERS = frozenset("html body form div section main article center table tbody tr td".split())
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                            "main nav ol p pre section table ul".split())
 
 # Elements and class, id or role names that mark parts around the main text.
-ASIDE_TAGS = RAW | frozenset("head nav footer aside form button select dialog svg object".split())
+ASIDE_TAGS = RAW | frozenset("head nav footer aside button select dialog svg object".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
     "disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo related "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar".split())
+# Elements whose ids are often made from a title, as targets of links: "related-work" is no list of related pages.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section a span dt".split())
+
+
+def _names_aside(name: str) -> bool:
+    """Whether a class, id or role begins or ends with the name of a side part."""
+    words = re.split("[-_]", name)
+    return bool({name, words[0]} & ASIDE_NAMES or words[-1] in ASIDE_NAMES and not re.match("(has|with|no)[-_]", name))
 
 
 class Element:
     """An element of a page: its key (tag and marks) and its texts and elements in order."""
     __slots__ = ("tag", "key", "aside", "children")
 
-    def __init__(self, tag: str, marks: str = "", inside_main: bool = False):
+    def __init__(self, tag: str, marks: str = "", ids: str = "", inside_main: bool = False):
         self.tag = tag
-        self.key = f"{tag} {marks}" if marks else tag
-        names = marks.lower().split()
+        self.key = " ".join(filter(None, (tag, marks, ids)))
+        names, ids = marks.lower().split(), ids.lower().split()
+        if tag not in TITLED and "section" not in names:
+            names += ids
+        elif tag == "section" and not inside_main:
+            names += ASIDE_NAMES.intersection(ids)  # a whole name, such as "comments"
         self.aside = (tag in ASIDE_TAGS or tag == "header" and not inside_main
-                      or tag not in ("html", "body", "main", "article") and any(
-                          {name, re.split("[-_]", name)[0]} & ASIDE_NAMES
-                          or re.split("[-_]", name)[-1] in ASIDE_NAMES and not re.match("(has|with|no)[-_]", name)
-                          for name in names))
+                      or tag not in ("html", "body", "main", "article") and any(map(_names_aside, names)))
         self.children: list[Element | str] = []
 
+    def texts(self) -> Iterator[str]:
+        """The pieces of text between tags, without those of side parts."""
+        for child in self.children:
+            if isinstance(child, str):
+                yield child.strip()
+            elif not child.aside:
+                yield from child.texts()
+
+
+def _judge_forms(root: Element, forms: list[Element]) -> None:
+    """Forms are side parts, unless one holds most of the page's text, as where the whole body is a form."""
+    whole = sum(map(len, root.texts()))
+    for form in forms:
+        form.aside = form.aside or 2 * sum(map(len, form.texts())) <= whole
+
 
 def parse(html: str) -> Element:
     """The tree of a page.  Missing end tags are added and stray ones ignored."""
     root = Element("")
-    stack, at, deeper = [root], 0, []
+    stack, at, deeper, forms = [root], 0, [], []
     while tag := TAG.search(html, at):
         if tag.start() > at:
             stack[-1].children.append(unescape(html[at:tag.start()]))
@@ -88,8 +113,12 @@ def parse(html: str) -> Element:
                 break
             if stack[depth].tag in CONTAINERS or stack[depth].tag in ("ul", "ol", "dl", "select"):
                 break
-        marks = " ".join(a or b or c for a, b, c in MARKS.findall(tag[3])) if tag[3] else ""
-        element = Element(name, marks, any(e.tag in ("article", "main") for e in stack))
+        marks = MARKS.findall(tag[3]) if tag[3] else []
+        ids = " ".join(a or b or c for kind, a, b, c in marks if kind.lower() == "id")
+        marks = " ".join(a or b or c for kind, a, b, c in marks if kind.lower() != "id")
+        element = Element(name, marks, ids, any(e.tag in ("article", "main") for e in stack))
+        if name == "form":
+            forms.append(element)
         stack[-1].children.append(element)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
@@ -101,6 +130,8 @@ def parse(html: str) -> Element:
                 deeper.append(name)
     if at < len(html):
         stack[-1].children.append(unescape(html[at:]))
+    if forms:
+        _judge_forms(root, forms)
     return root
 
 
@@ -117,6 +148,7 @@ class Wrapper:
         self.align(element, first=True)
 
     def align(self, element: Element, first: bool = False) -> None:
+        self.aside = self.aside and element.aside
         text = " ".join(" ".join(c for c in element.children if isinstance(c, str)).split())
         if first:
             self.fixed = text

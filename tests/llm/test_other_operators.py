@@ -61,6 +61,14 @@ def test_page_text(spark):
     assert main_texts(["<article><h1>A</h1><p>b</p></article><nav>c</nav>"]) == ["A b"]
 
 
+def test_page_text_keeps_titled_sections_and_forms_around_the_page():
+    page = ('<article><h1>A</h1><section id="related-work"><h2 id="header-files">B</h2><p>c</p></section></article>'
+            '<section id="comments">d</section>')
+    assert main_texts([page]) == ["A B c"]
+    form = '<body><form id="form1"><div><p>all of the text</p></div></form></body>'
+    assert main_texts([form, "<p>all of the text</p><form>Your name</form>"]) == ["all of the text"] * 2
+
+
 def test_nearest_neighbours(spark, data_root):
     rng = np.random.default_rng(1)
     vectors = [(k, rng.normal(size=8).tolist()) for k in range(300)]
