@@ -196,25 +196,35 @@ class Wrapper:
         for element in group:
             self.align(element)
 
-    def own_text(self) -> float:
-        """Characters in slots, without the parts around the main text; text that all pages share counts a tenth."""
+    def own_text(self, fixed: bool) -> int:
+        """Characters without side parts: in slots and in parts that some pages lack, and with ``fixed`` all others."""
         if self.aside:
             return 0
-        return self.slot_chars + 0.1 * len(self.fixed or "") + sum(p.own_text() for p in self.parts)
+        fixed = fixed or self.optional
+        return self.slot_chars + fixed * len(self.fixed or "") + sum(p.own_text(fixed) for p in self.parts)
 
-    def region(self) -> list[str]:
-        """Keys from the root down to the element that holds the main text."""
+    def region(self, fixed: bool) -> list[str]:
+        """Keys from the root down to the element that holds the main text.
+
+        That is the outermost article or main, or what lies above it if pages have text of their own beside it.
+        ``fixed`` tells whether text that is the same on all pages is their own too.
+        """
         path, here = [], self
-        while True:
-            inner = [p for p in here.parts if p.tag in CONTAINERS and not p.aside]
-            best = max(inner, key=Wrapper.own_text, default=None)
-            if best is None or here.tag in ("article", "main") and best.tag != "article":
-                return path
-            marked = best.tag in ("article", "main")
-            if not marked and (best.repeated or best.own_text() < 0.7 * here.own_text()):
-                return path
+        while here.tag not in ("article", "main"):
+            fixed = fixed or here.optional
+            sizes = [(p.own_text(fixed), p) for p in here.parts if p.tag in CONTAINERS and not p.aside]
+            size, best = max(sizes, key=lambda s: s[0], default=(0, None))
+            if not size or size < here.own_text(fixed):
+                break
             path.append(best.key)
             here = best
+        return path
+
+
+def mostly_equal(trees: list[Element]) -> bool:
+    """Whether at least half of the text is the same on all pages, as for one page or copies; it is no frame then."""
+    texts = [set(t.texts()) for t in trees]
+    return 2 * sum(map(len, set.intersection(*texts))) >= max(sum(map(len, t)) for t in texts)
 
 
 def region_text(page: Element, path: list[str]) -> str:
@@ -244,9 +254,9 @@ def main_texts(pages: list[str]) -> list[str]:
     wrapper = Wrapper(trees[0])
     for tree in trees[1:]:
         wrapper.align(tree)
-    path = wrapper.region()
+    path = wrapper.region(mostly_equal(trees))
     # A page without the region, such as one of another layout, is its own wrapper.
-    return [region_text(t, path) or region_text(t, Wrapper(t).region()) for t in trees]
+    return [region_text(t, path) or region_text(t, Wrapper(t).region(True)) for t in trees]
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

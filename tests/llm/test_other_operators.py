@@ -61,6 +61,15 @@ def test_page_text(spark):
     assert main_texts(["<article><h1>A</h1><p>b</p></article><nav>c</nav>"]) == ["A b"]
 
 
+def test_page_text_keeps_all_of_an_article():
+    lead = "<div class=post><h1>Title {0}</h1><p>lead {0}</p><div class=entry-content>" + "<p>body {0} text</p>" * 20 + "</div></div>"
+    frame = "<body><div>Site name</div>" + lead + "</body>"
+    assert main_texts([frame.format(k) for k in "abc"]) == [f"Title {k} lead {k}" + f" body {k} text" * 20 for k in "abc"]
+    assert main_texts([lead.format("a")] * 2) == ["Title a lead a" + " body a text" * 20] * 2
+    assert main_texts(["<article><p>own text</p><article>a card</article></article>"]) == ["own text a card"]
+    assert main_texts(["<div><p>own text</p><article>a card</article></div>"]) == ["own text a card"]
+
+
 def test_page_text_keeps_titled_sections_and_forms_around_the_page():
     page = ('<article><h1>A</h1><section id="related-work"><h2 id="header-files">B</h2><p>c</p></section></article>'
             '<section id="comments">d</section>')
