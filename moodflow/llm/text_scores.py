@@ -1,19 +1,20 @@
 """Score texts with a language model learned from a part of them.
 
-A text is its words in lower case and an end mark.  The chance of a word comes
-from its count in the learned texts and from its spelling, bit by bit (see
-``spelling``).  While a text goes on, this is refined by the words that it had so
-far; how fast the text's own words take over is itself weighed online, between
-several paces.  The sum is the total number of bits of the text, and so its bits
-per byte.
-
-Texts never move between machines.  Every batch of documents becomes one row
-with its distinct words; only these words are counted, scored and sent back to
-their batch, so the traffic follows the vocabulary of the batches.
+A text is its words in lower case and an end mark.  The model reads it in order
+and adds up the number of bits that it takes (see ``context_mixing``): all
+learned texts are counted first, then all of them are read once more to fit the
+weights that a text starts from.
+
+Word counts serve for a simple score to compare with.  Texts never move between
+machines for it.  Every batch of documents becomes one row with its distinct
+words; only these words are counted and sent back to their batch, so the traffic
+follows the vocabulary of the batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import copy
 from itertools import count
 
 import numpy as np
@@ -23,45 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.llm.common import map_batches, read_table, stored, text_bytes
-from moodflow.llm.spelling import N_COUNTS, SpellingModel, count_bits
+from moodflow.llm.context_mixing import (CHOICES, LEVELS, SLOT_BITS, STEPS, TABLES, MixingModel, count_choices, normal,
+                                         pack_counts)
 
 BATCH_ROWS = 2000
-SAMPLE_WORDS = 50_000
-MAX_WORD_BYTES = 1000  # longer words are scored, but teach nothing about spelling
+READ_ROWS = 256
+PART = 1 << 17  # counts that move together
 END = b""
-# A pace is the number of words after which the text's own counts weigh as much as the learned ones.
-PACES = (3.0, 30.0, 100.0, 300.0, 1000.0, 10_000.0)
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Logarithm of the gamma function for positive numbers, by Stirling's series from 8 on."""
-    shift = np.zeros_like(x)
-    x = x.copy()
-    small = np.flatnonzero(x < 8)
-    low = x[small]
-    product = np.ones_like(low)
-    for k in range(8):
-        product *= low + k
-    shift[small] = np.log(product)
-    x[small] += 8
-    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x ** 3) + 1 / (1260 * x ** 5) - shift
-
-
-def adaptive_scores(chance: np.ndarray, times: np.ndarray, first: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Log-probability of each text whose distinct words, from ``first`` on, have these chances and counts.
-
-    After i words, the next is w with chance (count of w so far + pace * chance of w) / (i + pace); multiplied
-    over the text this has a closed form.  The paces are averaged, which weighs them by how well they did so far.
-    """
-    by_pace = []
-    for pace in PACES:
-        prior = pace * np.exp(chance)
-        # The first of a word's factors is the prior itself, taken as a logarithm since it may be tiny.
-        factors = np.log(pace) + chance
-        again = np.flatnonzero(times > 1)
-        factors[again] += _log_gamma(times[again] + prior[again]) - _log_gamma(1 + prior[again])
-        by_pace.append(np.add.reduceat(factors, first) - _log_gamma(tokens + pace) + _log_gamma(np.full(1, pace)))
-    return np.logaddexp.reduce(by_pace, axis=0) - np.log(len(PACES))
 
 
 def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -96,34 +65,71 @@ def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         names=["batch", "ids", "learn", "bytes", "tokens", "distinct", "codes", "times", "words", "learned"])
 
 
-def _spelling_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    counts = count_bits(batch.column("word").to_pylist())
-    slot = np.flatnonzero(counts)
-    return pa.record_batch([pa.array(slot, pa.int32()), pa.array(counts[slot], pa.int64())], names=["slot", "n"])
+def _normal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, READ_ROWS):
+            yield [normal(t) for t in text_bytes(batch.column("text").slice(start, READ_ROWS))]
+
 
+def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts over all texts of a partition, in compressed parts."""
+    counts = None
+    for texts in _normal_texts(batches):
+        if counts is None:
+            counts = np.zeros((TABLES, 2 << SLOT_BITS), np.int32)
+        count_choices(texts, counts)
+    if counts is not None:
+        for k, part in enumerate(counts.reshape(-1, PART)):
+            # The low bytes of all counts come first, then the higher ones, which are mostly zero.
+            planes = np.ascontiguousarray(part.view(np.uint8).reshape(-1, 4).T)
+            yield pa.record_batch([pa.array([k], pa.int32()), pa.array([pa.compress(planes.tobytes(), "zstd", asbytes=True)])],
+                                  names=["part", "counts"])
 
-def train_spelling(vocabulary: DataFrame, n_tokens: int, sample_words: int = SAMPLE_WORDS) -> tuple[SpellingModel, float]:
-    """The spelling model, and how many counted words its opinion is worth.
 
-    The bits of all learned words are counted.  Only the mixing weights and the worth are fitted on a sample
-    of about ``sample_words`` words, picked by a hash.  The worth maximises the likelihood of the learned
-    words when each is left out of its own count; frequent words do not depend on it.
+def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for k, packed in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+            planes = np.frombuffer(pa.decompress(packed, 4 * PART, "zstd", asbytes=True), np.uint8).reshape(4, -1)
+            part = np.ascontiguousarray(planes.T).view(np.int32).ravel()
+            sums[k] = sums[k] + part if k in sums else part.astype(np.int64)
+    for k, part in sums.items():
+        yield pa.record_batch([pa.array([k], pa.int32()), pa.array([pack_counts(part).tobytes()])], names=["part", "counts"])
+
+
+def train_mixing(texts: DataFrame) -> MixingModel:
+    """Count all texts, then fit starting weights and map on all of them, with each text's own choices left out.
+
+    Every partition goes on from its own weights, batch by batch; the partitions are averaged by their texts.
     """
-    known = vocabulary.where((F.col("n") > 0) & (F.octet_length("word") < MAX_WORD_BYTES))
-    slots = (map_batches(known.select("word"), _spelling_counts, "slot int, n long", rows=400_000)
-             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(N_COUNTS, np.int64)
-    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
-    share = min(1.0, sample_words / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = picked.orderBy(F.xxhash64("word")).collect()
-    model = SpellingModel(counts, [r["word"] for r in sample])
-    rare = [r for r in sample if r["n"] < 100]
-    n = np.array([r["n"] for r in rare], float)
-    spelled = np.exp(model.log_probability([r["word"] for r in rare]))
-    worths = max(n_tokens, 1) * 10.0 ** np.arange(-3, 1.1, 0.25)
-    gains = [(n * np.log(n - 1 + w * spelled)).sum() / share - n_tokens * np.log(n_tokens + w) for w in worths]
-    return model, float(worths[int(np.argmax(gains))])
+    parts = (texts.mapInArrow(_count_parts, "part int, counts binary").repartition("part")
+             .mapInArrow(_add_parts, "part int, counts binary").toArrow())
+    tables = np.zeros(TABLES << SLOT_BITS, np.uint16)
+    for k, part in zip(parts["part"].to_pylist(), parts["counts"].to_pylist()):
+        tables[k * PART // 2:(k + 1) * PART // 2] = np.frombuffer(part, np.uint16)
+    model = MixingModel(tables)
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, hits, n = copy(shared.value), np.zeros((CHOICES * LEVELS * STEPS, 2)), 0
+        total = np.zeros(own.weights.shape)
+        for group in _normal_texts(batches):
+            weights = own.read(group, hits)[1]
+            total += weights.sum(axis=2)
+            n += len(group)
+            own.weights = weights.mean(axis=2)
+        if n:
+            yield pa.record_batch([pa.array([n], pa.int64()), pa.array([total.tobytes()]), pa.array([hits.tobytes()])],
+                                  names=["n", "weights", "hits"])
+
+    fitted = texts.mapInArrow(fit, "n long, weights binary, hits binary").toArrow().to_pylist()
+    if fitted:
+        total = sum(np.frombuffer(f["weights"]) for f in fitted) / sum(f["n"] for f in fitted)
+        model.weights = total.reshape(model.weights.shape).astype(np.float32)
+        hits = sum(np.frombuffer(f["hits"]) for f in fitted).reshape(-1, 2)
+        start = model.map.ravel()
+        model.map = ((hits[:, 1] + 20 * start) / (hits.sum(axis=1) + 20)).reshape(model.map.shape).astype(np.float32)
+    return model
 
 
 def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,46 +140,42 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
     (tokens that were learned), ``train_tokens``, ``base_score`` (log10
     probability under add-one word counts), ``score`` (under this model) and
     ``bits_per_byte``, null for an empty text.  A null text is empty and has
-    only the end mark.  If nothing is learned, all words are spelled out.
+    only the end mark.  If nothing is learned, only
+    the text itself teaches the model.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(learn), F.lit(False)).alias("learn"),
                        F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    packed = stored(map_batches(rows, _pack, f"batch long, ids array<{kind}>, learn array<boolean>, bytes array<long>, "
+    spark = docs.sparkSession
+    model = spark.sparkContext.broadcast(train_mixing(rows.where("learn").select("text")))
+
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        scores = [model.value.read(texts)[0] for texts in _normal_texts([batch])]
+        return _pack(batch).append_column("score", pa.array([np.concatenate(scores)], pa.list_(pa.float64())))
+
+    packed = stored(map_batches(rows, pack, f"batch long, ids array<{kind}>, learn array<boolean>, bytes array<long>, "
                                 "tokens array<long>, distinct array<int>, codes binary, "
-                                "times binary, words array<binary>, learned array<long>", rows=BATCH_ROWS), "packed-texts")
+                                "times binary, words array<binary>, learned array<long>, score array<double>", rows=BATCH_ROWS), "packed-texts")
     words = packed.select("batch", F.posexplode(F.arrays_zip("words", "learned")).alias("code", "w")).select(
         "batch", "code", F.col("w.words").alias("word"), F.col("w.learned").alias("n"))
     vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     totals = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     n_tokens, n_words = totals
-    model, worth = train_spelling(vocabulary, n_tokens)
-    spelled = docs.sparkSession.sparkContext.broadcast(model)
-
-    def chances(batch: pa.RecordBatch) -> pa.RecordBatch:
-        n = batch.column("n").to_numpy()
-        spelling = spelled.value.log_probability(batch.column("word").to_pylist()) + np.log(worth)
-        with np.errstate(divide="ignore"):
-            chance = np.logaddexp(np.log(n), spelling) - np.log(n_tokens + worth)
-        return pa.record_batch([batch.column("word"), batch.column("n"), pa.array(chance)],
-                               names=["word", "n", "chance"])
-
-    scored = map_batches(vocabulary, chances, "word binary, n long, chance double", rows=50_000)
-    slices = (words.select("batch", "code", "word").join(scored, "word")
-              .groupBy("batch").agg(F.collect_list(F.struct("code", "n", "chance")).alias("slice")))
+    slices = (words.select("batch", "code", "word").join(vocabulary, "word")
+              .groupBy("batch").agg(F.collect_list(F.struct("code", "n")).alias("slice")))
 
     def total(batch: pa.RecordBatch) -> pa.RecordBatch:
         row = {name: batch.column(name)[0] for name in batch.schema.names}
         part = row["slice"].values
         order = np.argsort(part.field(0).to_numpy())
-        n, chance = part.field(1).to_numpy()[order], part.field(2).to_numpy()[order]
+        n = part.field(1).to_numpy()[order]
         # The words of a text are in order, so the steps between them are stored; they are small.
         codes, times = np.cumsum(np.frombuffer(row["codes"].as_py(), np.int32)), np.frombuffer(row["times"].as_py(), np.int32)
         distinct = row["distinct"].values.to_numpy()
         first = np.cumsum(distinct) - distinct
         base = np.add.reduceat(times * np.log10((n[codes] + 1) / (n_tokens + n_words + 1)), first)
         known = np.add.reduceat(times * (n[codes] > 0), first)
-        score = adaptive_scores(chance[codes], times, first, row["tokens"].values.to_numpy())
+        score = row["score"].values.to_numpy()
         size = row["bytes"].values.to_numpy()
         bits = pa.array(-score / np.log(2) / np.maximum(size, 1), mask=size == 0)
         return pa.record_batch([

@@ -100,6 +100,17 @@ def test_scores(docs, texts):
     assert got[0]["bits_per_byte"] is None
 
 
+def test_scores_depend_on_the_order_of_words_and_learn_from_long_ones(spark):
+    rng = random.Random(2)
+    line = " ".join(rng.sample([a + b for a in WORDS for b in WORDS], 60))
+    shuffled = " ".join(rng.sample(line.split(), 60))
+    long = "".join(chr(rng.randrange(0x4E00, 0x4F00)) for _ in range(600))  # a paragraph without white space
+    other = "".join(rng.sample(long, 600))
+    rows = [(k, t, True) for k, t in enumerate([line, long] * 4)] + [(k, t, False) for k, t in enumerate([line, shuffled, long, other], 10)]
+    got = {r["id"]: r["score"] for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), "learn").collect()}
+    assert got[10] > 0.8 * got[11] and got[12] > 0.5 * got[13]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     items = none.select(F.col("doc_id").alias("item_id"), "text")
