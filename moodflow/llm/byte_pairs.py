@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm.common import map_batches, read_table, text_bytes
+from moodflow.llm.common import map_batches, read_table, row_texts
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -106,31 +106,29 @@ class BytePairEncoder(dict):
 
 
 class _Encode:
-    """Encodes batches of texts.  What it remembers is freed at the end of the task."""
+    """Encodes the texts of whole rows, and turns the ids back into bytes if asked to.
 
-    def __init__(self, rank_lines: Broadcast, pattern: str):
-        self.rank_lines, self.pattern, self.encoder = rank_lines, pattern, None
+    What it remembers is freed at the end of the task.
+    """
+
+    def __init__(self, rank_lines: Broadcast, pattern: str, text_col: str, decode: bool):
+        self.rank_lines, self.pattern, self.text_col, self.decode = rank_lines, pattern, text_col, decode
+        self.encoder, self.tokens = None, {}
 
     def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         if self.encoder is None:
             self.encoder = BytePairEncoder(self.rank_lines.value, self.pattern)
-        ids = [self.encoder.encode(t.decode()) for t in text_bytes(batch.column("text"))]
-        return pa.record_batch([batch.column("row"), pa.array(ids, pa.binary())], names=["row", "ids"])
+            self.tokens = {rank: token for token, rank in self.encoder.ranks.items()}
+        ids = [self.encoder.encode(t.decode()) for t in row_texts(batch, self.text_col)]
+        out = {"row": batch.column("row"), "ids": pa.array(ids, pa.binary())}
+        if self.decode:
+            out["decoded"] = pa.array([token_bytes(i, self.tokens) for i in ids], pa.binary())
+        return pa.record_batch(out)
 
 
-class _Decode:
-    """Turns ids back into bytes; this needs the tokens alone."""
-
-    def __init__(self, rank_lines: Broadcast):
-        self.rank_lines, self.tokens = rank_lines, None
-
-    def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        if self.tokens is None:
-            self.tokens = {rank: token for token, rank in read_ranks(self.rank_lines.value).items()}
-        decoded = [b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                   for ids in batch.column("ids").to_pylist()]
-        return pa.record_batch([batch.column("row"), batch.column("ids"), pa.array(decoded, pa.binary())],
-                               names=["row", "ids", "decoded"])
+def token_bytes(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that little-endian 32-bit token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def _read(path: str) -> bytes:
@@ -138,24 +136,35 @@ def _read(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PIECES, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PIECES, text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
     """Return ``(row, ids)`` for every row of ``docs``.
 
     ``row`` is the whole input row as a struct; ``ids`` are the token ids of
     the text as little-endian unsigned 32-bit integers.  A null text is empty
-    and has no ids.  ``rank_file`` lies on the machine that starts the job; its
-    lines hold a token in base64 and its rank.
+    and has no ids.  ``decode`` adds ``decoded``, the bytes that the ids stand
+    for.  ``rank_file`` lies on the machine that starts the job; its lines hold
+    a token in base64 and its rank.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(_read(rank_file))
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
-    return map_batches(packed, _Encode(ranks, pattern), f"row {packed.schema['row'].dataType.simpleString()}, ids binary", rows=1000)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, ids binary{', decoded binary' if decode else ''}"
+    return map_batches(rows, _Encode(ranks, pattern, text_col, decode), schema, rows=1000)
 
 
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """Add ``decoded``, the bytes that the ``ids`` of :func:`encode_texts` stand for."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(_read(rank_file))
+    """Add ``decoded``, the bytes that stored ``ids`` of :func:`encode_texts` stand for."""
+    lines = encoded.sparkSession.sparkContext.broadcast(_read(rank_file))
+    tokens: dict[int, bytes] = {}
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if not tokens:
+            tokens.update((rank, token) for token, rank in read_ranks(lines.value).items())
+        decoded = [token_bytes(ids, tokens) for ids in batch.column("ids").to_pylist()]
+        return pa.record_batch([batch.column("row"), batch.column("ids"), pa.array(decoded, pa.binary())],
+                               names=["row", "ids", "decoded"])
     kind = encoded.schema["row"].dataType.simpleString()
-    return map_batches(encoded, _Decode(ranks), f"row {kind}, ids binary, decoded binary", rows=1000)
+    return map_batches(encoded, work, f"row {kind}, ids binary, decoded binary", rows=1000)
 
 
 def default_rank_file() -> str:
@@ -164,10 +173,7 @@ def default_rank_file() -> str:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    docs = read_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", F.col("text").alias("text"))
-    rank_file = default_rank_file()
-    encoded = encode_texts(docs, rank_file).select(F.struct("row.doc_id").alias("row"), "ids")
-    return decode_ids(encoded, rank_file).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, default_rank_file(), decode=True).select(
         "row.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,11 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def row_texts(batch: pa.RecordBatch, text_col: str) -> list[bytes]:
+    """UTF-8 bytes of the texts inside the whole rows of a batch, so that texts need no column of their own."""
+    return text_bytes(pc.struct_field(batch.column("row"), text_col))
+
+
 class WordHashes(dict):
     """64-bit hash of each word, remembered up to a fixed number of words."""
 

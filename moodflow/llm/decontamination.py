@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm.common import map_batches, read_table, text_bytes
+from moodflow.llm.common import map_batches, read_table, row_texts
 
 # Bytes of words: digits, letters (in lower case) and everything beyond ASCII.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -186,34 +186,34 @@ def find_test_passages(docs: DataFrame, items: DataFrame, window: int = 13, text
     """
     fields = "n_words long, spans array<struct<first: int, end: int>>, items array<string>"
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    out = docs.select(row.alias("row"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
+    out = docs.select(row.alias("row"), F.lit(0).cast("long").alias("n_words"),
                       F.expr("cast(array() as array<struct<first: int, end: int>>)").alias("spans"),
                       F.expr("cast(array() as array<string>)").alias("items"))
-    schema = f"row {docs.select(row.alias('row')).schema[0].dataType.simpleString()}, text string, {fields}"
+    schema = f"row {docs.select(row.alias('row')).schema[0].dataType.simpleString()}, {fields}"
     block_items = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("null")),
                                F.coalesce(F.col(item_text), F.lit("")))
     for block in _item_blocks(block_items):
-        out = map_batches(out, _Search(docs.sparkSession.sparkContext.broadcast((block, window))), schema,
+        out = map_batches(out, _Search(docs.sparkSession.sparkContext.broadcast((block, window)), text_col), schema,
                           rows=10_000)
-    return out.drop("text")
+    return out
 
 
 class _Search:
     """Adds the hits of one block of items to a batch of documents."""
 
-    def __init__(self, block):
-        self.block = block
+    def __init__(self, block, text_col: str):
+        self.block, self.text_col = block, text_col
         self.phrases = None
 
     def __getstate__(self):
-        return {"block": self.block, "phrases": None}
+        return {"block": self.block, "text_col": self.text_col, "phrases": None}
 
     def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         if self.phrases is None:
             self.phrases = Phrases(*self.block.value)
         names, spans, items, counts = self.phrases.items, [], [], []
         earlier = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())
-        for (n, hit, found), (old_spans, old_items) in zip(self.phrases.find(text_bytes(batch.column("text"))), earlier):
+        for (n, hit, found), (old_spans, old_items) in zip(self.phrases.find(row_texts(batch, self.text_col)), earlier):
             for s in old_spans:
                 hit[s["first"]:s["end"]] = True
             edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))).tolist()
@@ -221,9 +221,9 @@ class _Search:
             spans.append([{"first": a, "end": b} for a, b in zip(edges[::2], edges[1::2])])
             items.append(sorted({names[k] for k in found} | set(old_items)))
         types = {name: batch.schema.field(name).type for name in ("spans", "items")}
-        return pa.record_batch([batch.column("row"), batch.column("text"), pa.array(counts, pa.int64()),
+        return pa.record_batch([batch.column("row"), pa.array(counts, pa.int64()),
                                 pa.array(spans, types["spans"]), pa.array(items, types["items"])],
-                               names=["row", "text", "n_words", "spans", "items"])
+                               names=["row", "n_words", "spans", "items"])
 
 
 def hit_words(spans="spans"):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm.common import map_batches, read_table, text_bytes
+from moodflow.llm.common import map_batches, read_table, row_texts, text_bytes
 
 BITS = 16
 TURNS = 8
@@ -152,7 +152,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         model, found = shared.value, []
-        for block in text_blocks(text_bytes(batch.column("text"))):
+        lettered = [text if known else b"" for text, known in zip(row_texts(batch, text_col), batch.column("lettered").to_pylist())]
+        for block in text_blocks(lettered):
             for share in model.proportions(block).tolist():
                 found.append({name: s for name, s in zip(model.names, share) if s > 0.001})
         best = [max(f, key=f.get) if f else UNDETERMINED for f in found]
@@ -162,7 +163,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             names=["row", "lang_pred", "score", "shares"])
 
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                         F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("text"))
+                         F.col(text_col).rlike(r"\p{L}").alias("lettered"))
     kind = packed.schema["row"].dataType.simpleString()
     return map_batches(packed, work, f"row {kind}, lang_pred string, score double, shares map<string, double>")
 
