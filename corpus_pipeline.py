@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm.byte_pairs import decode_ids, default_rank_file, encode_texts
+from moodflow.llm.byte_pairs import default_rank_file, encode_texts
 from moodflow.llm.common import read_table, stored
 from moodflow.llm.decontamination import find_test_passages, hit_words, is_contaminated
 from moodflow.llm.languages import UNDETERMINED, identify_languages, train_languages
@@ -54,8 +54,7 @@ def drop_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (little-endian 32-bit), and whether they decode to its text."""
-    rank_file = default_rank_file()
-    decoded = decode_ids(encode_texts(docs, rank_file), rank_file)
+    decoded = encode_texts(docs, default_rank_file(), decode=True)
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     return decoded.select("row.doc_id", "row.lang", "row.source", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           "ids", (F.col("decoded") == text).alias("round_trip"))
