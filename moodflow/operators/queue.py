@@ -49,13 +49,14 @@ def draw(seed: int, sweep_no: int, title: Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(1 << 32))
 
 
-def evict(remaining: DataFrame, seed: int = 0, sweep_no: int = 1) -> DataFrame:
-    """Eviction decision for the entries left after a sweep, in position order.
+def evict(remaining: DataFrame, seed: int = 0, sweep_no: int = 1,
+          order: tuple[str, ...] = ("position", "title")) -> DataFrame:
+    """Eviction decision for the entries left after a sweep, oldest first by ``order``.
 
     With n entries and m = n // 10, entry i < m goes with probability
     1 - i / (m - 1) (1 when m == 1); later entries stay.
     """
-    ranked = global_rank(remaining, ["position", "title"], "_idx1")
+    ranked = global_rank(remaining, list(order), "_idx1")
     n = remaining.agg(F.count(F.lit(1))).scalar()
     m = F.floor(n / F.lit(10))
     idx = F.col("_idx1") - 1

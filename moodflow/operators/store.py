@@ -6,21 +6,18 @@ messages came in.  The pick is a max-of-struct aggregate, so each task keeps
 only its own best row per title before the shuffle and a title that holds a
 large share of the messages costs no more than any other.
 
-On disk the store is a folder of batch partitions plus compacted versions;
-readers always go through the latest-per-title view, so a replaced row never
-comes back.
+On disk the store is hashed by title, so that an upsert rewrites only the
+buckets that it touches and a reader never meets a replaced row.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.operators.moods import nearest_centre
 from moodflow.operators.sentiment import with_sentiment
+from moodflow.session import folders
 
 STORED_COLUMNS = ["title", "genre", "country", "lyrics", "polarity", "subjectivity",
                   "cluster", "processed_at"]
@@ -59,59 +56,56 @@ def stored_songs(decoded_lyrics: DataFrame, lexicon: DataFrame, centres,
 
 
 class SongStore:
-    """A Parquet song store keyed by title with replay-safe upserts.
+    """A Parquet song store keyed by title, in buckets hashed by title, with replay-safe upserts.
 
-    Each upsert writes its rows under ``batches/batch_id=N`` (overwritten when
-    batch N is replayed).  ``compact`` rewrites the current view into a new
-    ``version-*`` folder and records it in ``CURRENT``; batches up to the
-    compacted one are then skipped by readers.
+    An upsert merges its rows into the buckets that they fall into and writes these as a new version; the other
+    buckets stay as they are.  Readers take the newest version of each bucket, which holds one row per title, so
+    replaced rows are never read.  A replayed batch starts from the versions before it and rewrites its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, order: tuple[str, ...] = ("processed_at", "msg_id")):
-        self.spark, self.path, self.order = spark, path.rstrip("/"), list(order)
+    def __init__(self, spark: SparkSession, path: str, order: tuple[str, ...] = ("processed_at", "msg_id"),
+                 buckets: int = 32):
+        self.spark, self.path, self.order, self.buckets = spark, path.rstrip("/"), list(order), buckets
+
+    def _newest(self, before: int | None = None) -> dict[str, str]:
+        """Folder of the newest version of each bucket, by bucket."""
+        versions = [int(name.removeprefix("version=")) for name in folders(self.spark, self.path, finished=True)]
+        found: dict[str, str] = {}
+        for version in sorted((v for v in versions if before is None or v < before), reverse=True):
+            if len(found) == self.buckets:
+                break
+            folder = f"{self.path}/version={version}"
+            found = {bucket: f"{folder}/{bucket}" for bucket in folders(self.spark, folder)} | found
+        return found
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.where(F.col("title").isNotNull()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
-
-    def _pointer(self):
-        try:
-            row = self.spark.read.text(f"{self.path}/CURRENT").collect()
-        except AnalysisException:
-            return None, -1
-        folder, upto = row[0][0].split("\t")
-        return folder, int(upto)
-
-    def _batches(self, after: int) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.path}/batches")
-        except AnalysisException:
-            return None
-        return df.where(F.col("batch_id") > after)
+        """Store the rows that are newer than what is stored of their titles; rows without a title are rejected."""
+        bucket = F.pmod(F.xxhash64("title"), F.lit(self.buckets)).cast("int")
+        columns = [c for c in rows.columns if c not in ("title", "batch_id")]
+        new = latest_per_key(rows.where(F.col("title").isNotNull()), "title", self.order, columns)
+        new = new.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        known = self._newest(before=batch_id)
+        if known:
+            new = new.persist()
+            touched = [f"bucket={row[0]}" for row in new.select(bucket).distinct().collect()]
+            earlier = [known[name] for name in touched if name in known]
+            if earlier:
+                both = new.unionByName(self.spark.read.schema(new.schema).parquet(*earlier))
+                merged = latest_per_key(both, "title", self.order, [*columns, "batch_id"])
+                self._write(merged, bucket, batch_id)
+            else:
+                self._write(new, bucket, batch_id)
+            new.unpersist()
+        else:
+            self._write(new, bucket, batch_id)
+
+    def _write(self, rows: DataFrame, bucket: Column, version: int) -> None:
+        (rows.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.path}/version={version}"))
 
     def current(self) -> DataFrame:
-        """Latest row per title across the compacted version and later batches."""
-        folder, upto = self._pointer()
-        parts = []
-        if folder:
-            parts.append(self.spark.read.parquet(f"{self.path}/{folder}"))
-        later = self._batches(upto)
-        if later is not None:
-            parts.append(later)
-        if not parts:
+        """The stored row of every title."""
+        paths = sorted(self._newest().values())
+        if not paths:
             raise ValueError(f"empty song store at {self.path}")
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p, allowMissingColumns=True)
-        cols = [c for c in union.columns if c not in ("title",)]
-        return latest_per_key(union, "title", self.order, cols)
-
-    def compact(self) -> str:
-        """Write the current view to a new version folder, point readers at it, return its path."""
-        batches = self._batches(-1)
-        upto = batches.agg(F.max("batch_id")).first()[0] if batches is not None else -1
-        folder = f"version-{uuid.uuid4().hex[:12]}"
-        self.current().write.mode("overwrite").parquet(f"{self.path}/{folder}")
-        (self.spark.createDataFrame([(f"{folder}\t{upto if upto is not None else -1}",)], "v string")
-         .coalesce(1).write.mode("overwrite").text(f"{self.path}/CURRENT"))
-        return f"{self.path}/{folder}"
+        return self.spark.read.parquet(*paths)

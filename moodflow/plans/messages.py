@@ -19,7 +19,9 @@ from moodflow.session import run_folder
 from moodflow.sources import topics
 from moodflow.sources.tables import read_table
 from moodflow.sources.topics import Topic
+from moodflow.streaming import queue_replay as qr
 from moodflow.streaming.enrichment import with_lyrics_key
+from moodflow.streaming.state import BatchTable
 
 FAR_FUTURE = "9999-12-31 23:59:59"
 DEFAULT_SWEEP_TIME = "2024-07-01 00:00:00"
@@ -190,6 +192,26 @@ def evict_pending_entries(spark: SparkSession, data_dir: str, seed: int = 0, swe
     return decided.select("title", "idx", "p", "evicted")
 
 
+def retry_queue_replay_weekly(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The retry queue over the whole history with one sweep a week; recovered titles are published with their lyrics."""
+    folder = run_folder(spark, "queue-replay")
+    looked = _looked_up(spark, data_dir)
+    qr.weekly_misses(looked, inputs.catalog(spark, data_dir)).write.partitionBy("week").parquet(f"{folder}/misses")
+    misses = spark.read.parquet(f"{folder}/misses")
+    week = qr.iso_week("sent_at")
+    first, last = inputs.releases(spark, data_dir).agg(F.min(week), F.max(week)).first()
+    if first is None:
+        first, last = 0, -1
+    snapshots = BatchTable(spark, f"{folder}/queue", qr.ENTRIES, fanout=None)
+    entries = qr.replay_queue(misses, snapshots, first, last, seed)
+    texts = clean_catalog_lyrics(spark, data_dir).withColumnRenamed("lyrics", "clean")
+    message = F.to_json(F.struct(F.col("title").alias("artists_songs"), F.col("clean").alias("Lyrics")))
+    Topic("lyrics", folder=f"{folder}/lyrics-topic").publish(
+        entries.where(F.col("outcome") == qr.RECOVERED).join(texts, "track_id").select(F.col("title").alias("key"), message.alias("value")),
+        batch_id=0)
+    return qr.weekly_report(entries, first, last)
+
+
 # ---- topic reports ---------------------------------------------------------------
 
 def duplicate_sighting_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from moodflow.operators import dashboard
 from moodflow.operators.lookup import with_title_keys
 from moodflow.operators.moods import assign_moods, fit_moods, nearest_centre, save_moods
 from moodflow.operators.sentiment import score_sentiment, token_scores
+from moodflow.operators.similar import nearest_by_mood
 from moodflow.operators.store import STORED_COLUMNS, SongStore, stored_songs
 from moodflow.plans import inputs
 from moodflow.session import run_folder
@@ -38,7 +39,7 @@ def upsert_scored_songs(spark: SparkSession, data_dir: str) -> DataFrame:
                         inputs.centres(spark, data_dir), keep_msg_id=True)
     store = SongStore(spark, run_folder(spark, "song-store"))
     store.upsert(rows, batch_id=0)
-    return spark.read.parquet(store.compact()).select(*STORED_COLUMNS)
+    return store.current().select(*STORED_COLUMNS)
 
 
 def stored_song_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +117,13 @@ def latest_mood_picks(spark: SparkSession, data_dir: str, mood: str = "happy", n
             .select("tag", F.col("rank").cast("int"), "title", "polarity", "processed_at"))
 
 
+def similar_mood_songs(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For every stored song, the ``n`` songs of other artists closest in mood among those that share a genre tag."""
+    songs = with_title_keys(inputs.songs(spark, data_dir)).where("valid").select(
+        "title", F.col("artist_key").alias("artist"), split_tags("genre").alias("tags"), "polarity", "subjectivity")
+    return nearest_by_mood(songs, n)
+
+
 def _positive_share():
     known = F.col("polarity").isNotNull()
     return (F.count_if(known & (F.col("polarity") > 0)) / F.nullif(F.count_if(known), F.lit(0))) \

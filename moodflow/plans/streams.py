@@ -7,6 +7,9 @@ folders and resume from them after a stop.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from moodflow.streaming import enrichment as enr
 from moodflow.streaming import moods as ms
 from moodflow.streaming import pages as ps
 from moodflow.streaming import topics as ts
+from moodflow.streaming.journey import ListingToStore
+from moodflow.streaming.replay import replay_by_time
 from moodflow.streaming.state import run_batches
 
 
@@ -75,15 +80,34 @@ def mood_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
-def lyrics_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look releases up, publish found lyrics, queue misses and retry them daily; per-batch summary."""
+def lyrics_enrichment_stream(spark: SparkSession, data_dir: str, hours: int = 28 * 24) -> DataFrame:
+    """Look releases up, publish found lyrics, queue misses and retry them; one summary row per batch.
+
+    The topic is replayed in order of time, ``hours`` at once.  Misses are retried in every batch that ends a day or
+    more after the last retry, so 24 hours retry them daily, in as many batches as the topic has days.
+    """
     run = run_folder(spark, "enrichment")
     topic = Topic("lyrics", folder=f"{run}/lyrics-topic")
-    job = enr.enrichment(spark, read_table_stream(spark, data_dir, "release_messages"),
-                         inputs.catalog(spark, data_dir), topic, f"{run}/state", f"{run}/checkpoint")
+    job = enr.Enrichment(spark, inputs.catalog(spark, data_dir), topic, f"{run}/state")
+    replay_by_time(read_table(spark, data_dir, "release_messages"), job.process, f"{run}/checkpoint", hours=hours)
     return job.summary.read()
 
 
+def release_listing_spells(spark: SparkSession, data_dir: str, horizon_days: int = 7, hours: int = 91 * 24) -> DataFrame:
+    """Every stretch of time in which a release stayed on the listing, without pauses longer than the horizon."""
+    run = run_folder(spark, "spells")
+    job = ps.ListingSpells(spark, run, horizon_days)
+    batches = replay_by_time(read_table(spark, data_dir, "listing_pages"), job.process, f"{run}/checkpoint", "fetched_at", hours)
+    return job.result(batches - 1)
+
+
+def listing_to_mood_store(spark: SparkSession, data_dir: str, now: str = "2024-07-01 00:00:00") -> DataFrame:
+    """The song store of all releases on the fetched listing pages whose lyrics can be found at ``now``."""
+    job = ListingToStore(spark, inputs.catalog(spark, data_dir), inputs.lexicon(spark, data_dir), inputs.centres(spark, data_dir),
+                         run_folder(spark, "listing-to-store"), now)
+    return job.run(read_table_stream(spark, data_dir, "listing_pages"))
+
+
 # ---- warm-up gate ------------------------------------------------------------------
 
 def _gate(spark, data_dir, hours: int = 1, threshold: int = ms.THRESHOLD) -> DataFrame:
@@ -169,8 +193,9 @@ def scored_batch_preview(spark: SparkSession, data_dir: str, n: int = 20) -> Dat
         messages = decode_lyrics_messages(batch).where(F.col("title").isNotNull()).withColumn("batch_start", hour)
         scored = score_sentiment(first(messages), lexicon, carry=("batch_start", "sent_at", "title"))
         scored.withColumn("cluster", cluster).write.mode("overwrite").parquet(f"{run}/rows/batch_id={batch_id}")
-        shown = spark.read.parquet(f"{run}/rows/batch_id={batch_id}")
-        first(shown).orderBy("batch_start", "position").show(n)
+        shown = first(spark.read.parquet(f"{run}/rows/batch_id={batch_id}")).drop("position").orderBy("batch_start", "sent_at", "msg_id")
+        for hour_start, rows in groupby(shown.toLocalIterator(), itemgetter("batch_start")):
+            print(f"-- {hour_start:%Y-%m-%d %H:%M}", *rows, sep="\n")
 
     run_batches(read_table_stream(spark, data_dir, "lyrics_messages"), process, f"{run}/checkpoint")
     # An hour can arrive in several micro-batches, so the first rows are picked once more.

@@ -61,3 +61,14 @@ def state_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the state root for one run of ``job``."""
     return f"{state_root(spark)}/moodflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def folders(spark: SparkSession, path: str, finished: bool = False) -> list[str]:
+    """Names of the folders under ``path``; with ``finished``, of those that Spark has written completely."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    found = [status.getPath() for status in files.listStatus(root) if status.isDirectory()]
+    return [f.getName() for f in found if not finished or files.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]

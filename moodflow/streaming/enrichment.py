@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from moodflow.functions.text import clean_lyrics
 from moodflow.operators import lookup as lk
 from moodflow.operators import queue as q
-from moodflow.operators.ranking import global_rank
 from moodflow.sources.topics import Topic, decode_release_messages
 from moodflow.streaming.state import BatchTable, run_batches
 
@@ -35,7 +34,6 @@ ENQUEUED = T.StructType([
 ])
 LEFT = T.StructType([T.StructField("title", T.StringType()), T.StructField("reason", T.StringType()),
                      T.StructField("left_at", T.TimestampType())])
-SWEEPS = T.StructType([T.StructField("swept_at", T.TimestampType()), T.StructField("sweep_no", T.LongType())])
 SUMMARY = T.StructType([
     T.StructField("clock", T.TimestampType()), T.StructField("messages", T.LongType()),
     T.StructField("found", T.LongType()), T.StructField("retry", T.LongType()),
@@ -60,7 +58,6 @@ class Enrichment:
         self.spark, self.catalog, self.topic, self.seed = spark, catalog, lyrics_topic, seed
         self.enqueued = BatchTable(spark, f"{state_dir}/enqueued", ENQUEUED)
         self.left = BatchTable(spark, f"{state_dir}/left", LEFT)
-        self.sweeps = BatchTable(spark, f"{state_dir}/sweeps", SWEEPS)
         self.summary = BatchTable(spark, f"{state_dir}/summary", SUMMARY)
         self.texts = (catalog.where(F.col("lyrics").isNotNull())
                       .select("track_id", clean_lyrics("lyrics").alias("clean")))
@@ -91,15 +88,13 @@ class Enrichment:
                  .join(self.enqueued.read(before=batch_id).select("title"), "title", "left_anti"))
         self.enqueued.write(fresh, batch_id)
 
-        last = self.sweeps.read(before=batch_id).agg(F.max("swept_at"), F.max("sweep_no")).first()
-        started = self.summary.read(before=batch_id).agg(F.min("clock")).first()[0] or clock
-        since = last[0] or started
+        started, last_sweep, sweeps = self.summary.read(before=batch_id).agg(
+            F.min("clock"), F.max(F.when(F.col("swept"), F.col("clock"))), F.count_if("swept")).first()
+        since = last_sweep or started or clock
         swept, recovered, evicted = False, 0, 0
         if (clock - since).total_seconds() >= SWEEP_EVERY_SECONDS:
             swept = True
-            sweep_no = (last[1] or 0) + 1
-            queue = global_rank(self.pending(batch_id, swept=False), ["enqueued_at", "title"], "position")
-            result = q.sweep(queue, self.catalog, F.lit(clock).cast("timestamp")).persist()
+            result = q.sweep(self.pending(batch_id, swept=False), self.catalog, F.lit(clock).cast("timestamp")).persist()
             hits = result.where("removed")
             message = F.to_json(F.struct(F.col("genre").alias("Genere"), F.col("country").alias("Country"),
                                          F.col("title").alias("artists_songs"), F.col("clean").alias("Lyrics")),
@@ -107,21 +102,20 @@ class Enrichment:
             retried = hits.join(self.texts, "track_id", "left").select(
                 F.lit(None).cast("long").alias("msg_id"), message.alias("value"))
             published = published.unionByName(retried)
-            decided = q.evict(result.where(~F.col("removed")).select("title", "position"), self.seed, sweep_no)
+            waiting = result.where(~F.col("removed")).select("title", "enqueued_at")
+            decided = q.evict(waiting, self.seed, sweeps + 1, order=("enqueued_at", "title"))
             gone = (hits.select("title", F.lit("recovered").alias("reason"))
                     .unionByName(decided.where("evicted").select("title", F.lit("evicted").alias("reason")))
                     .withColumn("left_at", F.lit(clock).cast("timestamp")))
             self.left.write(gone, batch_id)
-            stats = self.left.read().where(F.col("batch_id") == batch_id).groupBy().agg(
+            stats = self.left.written_by(batch_id).groupBy().agg(
                 F.count_if(F.col("reason") == "recovered"), F.count_if(F.col("reason") == "evicted")).first()
             recovered, evicted = stats[0], stats[1]
-            self.sweeps.write(self.spark.range(1).select(F.lit(clock).cast("timestamp").alias("swept_at"),
-                                                         F.lit(sweep_no).cast("long").alias("sweep_no")), batch_id)
             result.unpersist()
         self.topic.publish(published.select(F.col("msg_id").cast("string").alias("key"), "value"), batch_id)
         queue_length = self.pending(batch_id, swept=True).count()
         row = (clock, counts["messages"], counts[lk.FOUND], counts[lk.RETRY], counts[lk.UNKNOWN_ARTIST],
-               counts[lk.INVALID], self.enqueued.read().where(F.col("batch_id") == batch_id).count(),
+               counts[lk.INVALID], self.enqueued.written_by(batch_id).count(),
                swept, recovered, evicted, queue_length)
         self.summary.write(self.spark.createDataFrame([row], SUMMARY), batch_id)
         looked.unpersist()
