@@ -107,6 +107,9 @@ def is_negation(c) -> Column:
     return w.isin(*NEGATIONS) | w.endswith("n't")
 
 
+COMMON_REFERENCES = ("amp", "nbsp", "quot", "laquo", "raquo", "lt", "gt", "ndash", "hellip")
+
+
 @cache
 def _named_references() -> str:
     """SQL map from the name of every HTML character reference to its text."""
@@ -129,7 +132,9 @@ def decode_entities(c) -> Column:
         code = F.when(F.lower(F.substring(body, 1, 1)) == "x",
                       F.conv(F.substring(body, 2, 10), 16, 10).try_cast("long")).otherwise(body.try_cast("long"))
         number = F.when(code.between(1, 0x10FFFF), F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
-        name = F.try_element_at(F.expr(_named_references()), body)
+        # A map is searched from its start, so the names found on most pages come first.
+        common = F.create_map(*[F.lit(x) for n in COMMON_REFERENCES for x in (n, html5[n + ";"])])
+        name = F.coalesce(F.try_element_at(common, body), F.try_element_at(F.expr(_named_references()), body))
         return F.coalesce(F.when(ref.startswith("&#"), number).otherwise(name), ref)
 
     decoded = F.array_join(F.transform(rest, lambda piece, i: F.concat(

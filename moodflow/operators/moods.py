@@ -16,14 +16,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_CENTRES = 1000
+FEW_CENTRES = 20
 
 
 def centres_from_table(centres: DataFrame) -> list[tuple[int, float, float]]:
-    """Read a (cluster, polarity, subjectivity) table of at most MAX_CENTRES rows."""
-    rows = centres.select("cluster", "polarity", "subjectivity").limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} mood centres")
+    """The rows of a (cluster, polarity, subjectivity) table; like the centres of any k-means model, they fit in memory."""
+    rows = centres.select("cluster", "polarity", "subjectivity").collect()
     return sorted((int(r[0]), float(r[1]), float(r[2])) for r in rows)
 
 
@@ -33,9 +31,15 @@ def nearest_centre(centres: list[tuple[int, float, float]], pol="polarity", subj
     Null scores give null cluster and distance.
     """
     p, s = F.col(pol) if isinstance(pol, str) else pol, F.col(subj) if isinstance(subj, str) else subj
-    cands = [F.struct(((p - F.lit(cp)) ** 2 + (s - F.lit(cs)) ** 2).alias("d2"), F.lit(c).alias("c"))
-             for c, cp, cs in centres]
-    best = F.least(*cands) if len(cands) > 1 else cands[0]
+
+    def candidate(c, cp, cs):
+        return F.struct(((p - cp) ** 2 + (s - cs) ** 2).alias("d2"), c.alias("c"))
+    if len(centres) > FEW_CENTRES:  # one constant array instead of an expression for each centre
+        table = F.from_json(F.lit(json.dumps([dict(zip("cps", centre)) for centre in centres])), "array<struct<c: int, p: double, s: double>>")
+        best = F.array_min(F.transform(table, lambda centre: candidate(centre["c"], centre["p"], centre["s"])))
+    else:
+        cands = [candidate(*map(F.lit, centre)) for centre in centres]
+        best = F.least(*cands) if len(cands) > 1 else cands[0]
     known = p.isNotNull() & s.isNotNull()
     cluster: Column = F.when(known, best["c"]).cast("int")
     distance: Column = F.when(known, F.sqrt(best["d2"]))
@@ -63,19 +67,17 @@ def fit_moods(points: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 200
     ``(None, [])`` when there are fewer than ``k`` distinct points.
     """
     pts = points.select("polarity", "subjectivity").where(
-        F.col("polarity").isNotNull() & F.col("subjectivity").isNotNull())
-    if pts.distinct().limit(k).count() < k:
-        return None, []
-    # k-means passes over its input many times; keep the vectors instead of
-    # recomputing the scoring lineage on every pass.
-    vec = VectorAssembler(inputCols=["polarity", "subjectivity"], outputCol="features") \
-        .transform(pts).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+        F.col("polarity").isNotNull() & F.col("subjectivity").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    # The points are kept from here on, so that they are scored once for all passes over them.
+    vec = VectorAssembler(inputCols=["polarity", "subjectivity"], outputCol="features").transform(pts).select("features")
     try:
+        if pts.distinct().limit(k).count() < k:
+            return None, []
         fits = [KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=tol, distanceMeasure="euclidean",
                        featuresCol="features").fit(vec) for r in range(max(1, restarts))]
         model = min(fits, key=lambda m: m.summary.trainingCost)
     finally:
-        vec.unpersist()
+        pts.unpersist()
     centres = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
     return model, [(i, cp, cs) for i, (cp, cs) in enumerate(centres)]
 

@@ -12,7 +12,7 @@ from moodflow.operators.lookup import with_title_keys
 from moodflow.operators.moods import assign_moods, fit_moods, nearest_centre, save_moods
 from moodflow.operators.sentiment import score_sentiment, token_scores
 from moodflow.operators.similar import nearest_by_mood
-from moodflow.operators.store import STORED_COLUMNS, SongStore, stored_songs
+from moodflow.operators.store import STORED_COLUMNS, SongStore, latest_messages, score_and_label, stored_songs
 from moodflow.plans import inputs
 from moodflow.session import run_folder
 from moodflow.sources.tables import read_table
@@ -78,7 +78,10 @@ def songs_per_day_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mood_scatter_points(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    return dashboard.scatter_points(inputs.songs(spark, data_dir), n)
+    """The first ``n`` stored songs by title as points; only these are scored."""
+    first = latest_messages(inputs.lyrics(spark, data_dir), ["lyrics"]).orderBy("title").limit(n)
+    return dashboard.scatter_points(
+        score_and_label(first, inputs.lexicon(spark, data_dir), inputs.centres(spark, data_dir)), n)
 
 
 def mood_scatter_domains(spark: SparkSession, data_dir: str) -> DataFrame:

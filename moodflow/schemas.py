@@ -11,10 +11,7 @@ RELEASE_KEYS = ["Genere", "Country", "artists_songs", "@timestamp"]
 LYRICS_KEYS = RELEASE_KEYS + ["Lyrics"]
 
 # Keys of an archived release file, which spells its keys differently.
-ARCHIVE_VALUE = T.StructType([
-    T.StructField("Genre", S), T.StructField("Country", S),
-    T.StructField("Artists_songs", S), T.StructField("Timestamp", S),
-])
+ARCHIVE_KEYS = ["Genre", "Country", "Artists_songs", "Timestamp"]
 
 # Raw topic rows, as a broker (or a folder standing in for one) hands them out.
 TOPIC = T.StructType([

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.schemas import ARCHIVE_VALUE
-from moodflow.sources.topics import is_json_object
+from moodflow.schemas import ARCHIVE_KEYS
+from moodflow.sources.topics import is_json_object, json_object, json_string
 
 LINE_PREFIX = "custom format: "
 
@@ -19,16 +19,13 @@ def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_archive(files: DataFrame) -> DataFrame:
     """Release rows of files whose body is one JSON object; other files give no row."""
-    v = F.from_json(F.col("body"), ARCHIVE_VALUE)
-    ts = v["Timestamp"]
+    parsed = files.select("file_name", json_object(F.col("body"), ARCHIVE_KEYS).alias("v")).where("v is not null")
+    ts = F.col("Timestamp")
     strict = ts.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
-    return (files.where(is_json_object(F.col("body")))
-            .select(F.regexp_extract("file_name", r"^data_([0-9]{1,18})\.json\z", 1).alias("_id"),
-                    v["Genre"].alias("genre"), v["Country"].alias("country"),
-                    v["Artists_songs"].alias("title"),
-                    F.when(strict, F.try_to_timestamp(ts, F.lit("yyyy-MM-dd HH:mm:ss"))).alias("seen_at"))
-            .select(F.nullif("_id", F.lit("")).cast("long").alias("release_id"),
-                    "genre", "country", "title", "seen_at"))
+    return (parsed.select("file_name", *[json_string(F.col("v")[key]).alias(key) for key in ARCHIVE_KEYS])
+            .select(F.regexp_extract("file_name", r"^data_([0-9]+)\.json\z", 1).try_cast("long").alias("release_id"),
+                    F.col("Genre").alias("genre"), F.col("Country").alias("country"), F.col("Artists_songs").alias("title"),
+                    F.when(strict, F.try_to_timestamp(ts, F.lit("yyyy-MM-dd HH:mm:ss"))).alias("seen_at")))
 
 
 def split_archive(files: DataFrame) -> tuple[DataFrame, DataFrame]:

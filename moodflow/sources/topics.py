@@ -28,11 +28,13 @@ def iso_instant(c: Column) -> Column:
 def json_object(text: Column, keys: list[str]) -> Column:
     """Struct of the given keys as variants; null unless the text is one JSON object and nothing else.
 
-    The text is read as the only element of an array, since the parser ignores what follows a complete value.
+    The parser ignores what follows a complete value.  So the text is read as the first of two array elements, and the
+    second one, which names a hash of the text, has to be found right after it.
     """
-    fields = ", ".join(f"`{key}` variant" for key in keys)
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>")
-    return F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+    fields = ", ".join([*(f"`{key}` variant" for key in keys), "`~end` string"])
+    mark = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',{"~end":"'), mark, F.lit('"}]')), f"array<struct<{fields}>>")
+    return F.when((F.size(elements) == 2) & (F.get(elements, F.lit(1))["~end"] == mark), F.get(elements, F.lit(0)))
 
 
 def json_string(value: Column) -> Column:

@@ -45,11 +45,13 @@ SUMMARY = T.StructType([
 
 
 def with_lyrics_key(messages: DataFrame, texts: DataFrame) -> DataFrame:
-    """``value`` of each message's own JSON object plus ``Lyrics`` from ``texts.clean``."""
-    obj = F.from_json(F.col("value").cast("string"), "map<string,variant>")  # keeps every value's type
-    kept = F.map_filter(obj, lambda k, v: k != F.lit("Lyrics"))
-    return messages.join(texts, "track_id", "left").select(
-        "msg_id", F.to_json(F.map_concat(kept, F.create_map(F.lit("Lyrics"), F.col("clean").cast("variant")))).alias("value"))
+    """``value`` of each message's own JSON object plus ``Lyrics`` from ``texts.clean``; of a repeated key the last counts."""
+    entries = F.map_entries(F.from_json(F.col("value").cast("string"), "map<string,variant>"))  # keeps every value's type
+    kept = F.filter("entries", lambda e, i: (e["key"] != "Lyrics") & ~F.array_contains(
+        F.slice(F.col("entries.key"), i + 2, F.size("entries")), e["key"]))
+    lyrics = F.create_map(F.lit("Lyrics"), F.col("clean").cast("variant"))
+    return (messages.join(texts, "track_id", "left").select("msg_id", "clean", entries.alias("entries"))
+            .select("msg_id", F.to_json(F.map_concat(F.map_from_entries(kept), lyrics)).alias("value")))
 
 
 class Enrichment:
