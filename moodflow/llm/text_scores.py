@@ -19,7 +19,6 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +54,13 @@ def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
     all_codes, all_times = np.concatenate(codes), np.concatenate(times)
     learned = np.bincount(all_codes, all_times * np.repeat(learn, distinct), len(number)).astype(np.int64)
     ids = batch.column("id")
-    name = xxhash.xxh3_64_intdigest(all_codes.tobytes() + repr(ids.to_pylist()).encode()) >> 1
     one = lambda values, kind: pa.array([values], pa.list_(kind))
     return pa.record_batch([
-        pa.array([name], pa.int64()), one(ids.to_pylist(), ids.type), one(learn.tolist(), pa.bool_()),
+        one(ids.to_pylist(), ids.type), one(learn.tolist(), pa.bool_()),
         one([len(t) for t in texts], pa.int64()), one(tokens, pa.int64()), one(distinct, pa.int32()),
         pa.array([np.diff(all_codes, prepend=np.int32(0)).tobytes()], pa.binary()), pa.array([all_times.tobytes()], pa.binary()),
         one(list(number), pa.binary()), one(learned, pa.int64())],
-        names=["batch", "ids", "learn", "bytes", "tokens", "distinct", "codes", "times", "words", "learned"])
+        names=["ids", "learn", "bytes", "tokens", "distinct", "codes", "times", "words", "learned"])
 
 
 def _normal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
@@ -153,9 +151,11 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
         scores = [model.value.read(texts)[0] for texts in _normal_texts([batch])]
         return _pack(batch).append_column("score", pa.array([np.concatenate(scores)], pa.list_(pa.float64())))
 
-    packed = stored(map_batches(rows, pack, f"batch long, ids array<{kind}>, learn array<boolean>, bytes array<long>, "
+    batches = map_batches(rows, pack, f"ids array<{kind}>, learn array<boolean>, bytes array<long>, "
                                 "tokens array<long>, distinct array<int>, codes binary, "
-                                "times binary, words array<binary>, learned array<long>, score array<double>", rows=BATCH_ROWS), "packed-texts")
+                                "times binary, words array<binary>, learned array<long>, score array<double>", rows=BATCH_ROWS)
+    # Batches can be equal, so each gets a number of its own, which is stored with it.
+    packed = stored(batches.withColumn("batch", F.monotonically_increasing_id()), "packed-texts")
     words = packed.select("batch", F.posexplode(F.arrays_zip("words", "learned")).alias("code", "w")).select(
         "batch", "code", F.col("w.words").alias("word"), F.col("w.learned").alias("n"))
     vocabulary = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")

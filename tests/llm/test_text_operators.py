@@ -1,5 +1,6 @@
 """Operators on texts against plain Python versions, on small made-up rows with odd ones among them."""
 
+import math
 import random
 import zlib
 
@@ -117,3 +118,17 @@ def test_empty_tables(docs):
     for out in (drop_repeated_lines(none), find_test_passages(none, items), near_duplicates(none),
                 drop_repeated_passages(none), find_personal_data(none), score_texts(none.withColumn("learn", F.lit(True)), "learn")):
         assert out.count() == 0
+
+
+def test_texts_that_are_there_twice_count_twice(spark, scratch):
+    """Equal part files give equal batches; their words are still counted apart."""
+    docs = [(1, "a b a", True), (2, "c", True), (3, "a c d", False)]
+    once = spark.createDataFrame(docs, "doc_id long, text string, learn boolean").coalesce(1)
+    for name in ("one", "two"):
+        once.write.parquet(f"{scratch}/{name}")
+    twice = spark.read.parquet(f"{scratch}/one").union(spark.read.parquet(f"{scratch}/two"))
+    found = [r for r in score_texts(twice, "learn").collect() if r["id"] == 3]
+    assert [(r["n_tokens"], r["n_known"], r["train_tokens"]) for r in found] == [(4, 3, 12)] * 2
+    # Learned: a 4 times, b 2, c 2, the end 4; 12 tokens of 4 kinds.
+    want = sum(math.log10((c + 1) / (12 + 4 + 1)) for c in (4, 2, 0, 4))
+    assert all(math.isclose(r["base_score"], want) for r in found)
