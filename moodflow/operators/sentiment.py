@@ -84,6 +84,24 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
         F.when(F.col("has_text"), F.coalesce(F.col("s"), F.lit(0.0))).alias("subjectivity"))
 
 
+def candidate_words(songs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Words that the lexicon lacks, with the mean scores of the lyrics lines that they stand in.
+
+    ``songs`` has ``title`` and ``lyrics``.  Every line is scored by itself; lines without a scored word say nothing.
+    Returns ``word``, the ``lines`` and ``songs`` that hold it, ``polarity`` and ``subjectivity``.
+    """
+    lines = songs.select("title", F.posexplode(F.split("lyrics", "\n", -1)).alias("line", "text"))
+    scored = token_scores(lines, ["title", "line"], "text", lexicon)
+    new = ~F.col("is_scored") & ~F.col("is_modifier") & ~is_negation("word") & F.col("word").rlike(r"\p{L}")
+    by_line = scored.groupBy("title", "line").agg(
+        F.avg("pol").alias("p"), F.avg("subj").alias("s"), F.collect_set(F.when(new, F.col("word"))).alias("words"))
+    by_song = (by_line.where("p is not null").select("title", "p", "s", F.explode("words").alias("word"))
+               .groupBy("word", "title").agg(F.count(F.lit(1)).alias("lines"), F.sum("p").alias("p"), F.sum("s").alias("s")))
+    return by_song.groupBy("word").agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("songs"),
+        (F.sum("p") / F.sum("lines")).alias("polarity"), (F.sum("s") / F.sum("lines")).alias("subjectivity"))
+
+
 def with_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
                    text: str = "lyrics") -> DataFrame:
     """``df`` plus ``polarity`` and ``subjectivity`` of its ``text`` column."""

@@ -10,7 +10,7 @@ from moodflow.functions.text import split_tags, tokens
 from moodflow.operators import dashboard
 from moodflow.operators.lookup import with_title_keys
 from moodflow.operators.moods import assign_moods, fit_moods, nearest_centre, save_moods
-from moodflow.operators.sentiment import score_sentiment, token_scores
+from moodflow.operators.sentiment import candidate_words, score_sentiment, token_scores
 from moodflow.operators.similar import nearest_by_mood
 from moodflow.operators.store import STORED_COLUMNS, SongStore, latest_messages, score_and_label, stored_songs
 from moodflow.plans import inputs
@@ -120,6 +120,12 @@ def latest_mood_picks(spark: SparkSession, data_dir: str, mood: str = "happy", n
             .select("tag", F.col("rank").cast("int"), "title", "polarity", "processed_at"))
 
 
+def lexicon_candidate_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the stored songs that could be added to the lexicon, with scores taken from the lines around them."""
+    songs = inputs.song_rows(spark, data_dir, ["lyrics"]).where("lyrics is not null")
+    return candidate_words(songs.select("title", "lyrics"), inputs.lexicon(spark, data_dir))
+
+
 def similar_mood_songs(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For every stored song, the ``n`` songs of other artists closest in mood among those that share a genre tag."""
     songs = with_title_keys(inputs.songs(spark, data_dir)).where("valid").select(

@@ -80,7 +80,7 @@ def mood_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
-def lyrics_enrichment_stream(spark: SparkSession, data_dir: str, hours: int = 28 * 24) -> DataFrame:
+def lyrics_enrichment_stream(spark: SparkSession, data_dir: str, hours: int = 91 * 24) -> DataFrame:
     """Look releases up, publish found lyrics, queue misses and retry them; one summary row per batch.
 
     The topic is replayed in order of time, ``hours`` at once.  Misses are retried in every batch that ends a day or
