@@ -58,14 +58,17 @@ def stored_songs(decoded_lyrics: DataFrame, lexicon: DataFrame, centres,
 class SongStore:
     """A Parquet song store keyed by title, in buckets hashed by title, with replay-safe upserts.
 
+    More ``keys`` beside the title keep several rows of a title apart.
+
     An upsert merges its rows into the buckets that they fall into and writes these as a new version; the other
     buckets stay as they are.  Readers take the newest version of each bucket, which holds one row per title, so
     replaced rows are never read.  A replayed batch starts from the versions before it and rewrites its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, order: tuple[str, ...] = ("processed_at", "msg_id"),
-                 buckets: int = 32):
+                 buckets: int = 32, keys: tuple[str, ...] = ("title",)):
         self.spark, self.path, self.order, self.buckets = spark, path.rstrip("/"), list(order), buckets
+        self.keys = list(keys)
 
     def _newest(self, before: int | None = None) -> dict[str, str]:
         """Folder of the newest version of each bucket, by bucket."""
@@ -81,8 +84,8 @@ class SongStore:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows that are newer than what is stored of their titles; rows without a title are rejected."""
         bucket = F.pmod(F.xxhash64("title"), F.lit(self.buckets)).cast("int")
-        columns = [c for c in rows.columns if c not in ("title", "batch_id")]
-        new = latest_per_key(rows.where(F.col("title").isNotNull()), "title", self.order, columns)
+        columns = [c for c in rows.columns if c not in (*self.keys, "batch_id")]
+        new = latest_per_key(rows.where(F.col("title").isNotNull()), self.keys, self.order, columns)
         new = new.withColumn("batch_id", F.lit(batch_id).cast("long"))
         known = self._newest(before=batch_id)
         if known:
@@ -91,7 +94,7 @@ class SongStore:
             earlier = [known[name] for name in touched if name in known]
             if earlier:
                 both = new.unionByName(self.spark.read.schema(new.schema).parquet(*earlier))
-                merged = latest_per_key(both, "title", self.order, [*columns, "batch_id"])
+                merged = latest_per_key(both, self.keys, self.order, [*columns, "batch_id"])
                 self._write(merged, bucket, batch_id)
             else:
                 self._write(new, bucket, batch_id)
@@ -103,6 +106,12 @@ class SongStore:
         (rows.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.path}/version={version}"))
 
+    def rewritten(self, batch_id: int) -> tuple[list[str], list[str]]:
+        """Folders of the buckets that a batch rewrote: those it replaced, and its own."""
+        known, folder = self._newest(before=batch_id), f"{self.path}/version={batch_id}"
+        buckets = folders(self.spark, folder)
+        return [known[name] for name in buckets if name in known], [f"{folder}/{name}" for name in buckets]
+
     def current(self) -> DataFrame:
         """The stored row of every title."""
         paths = sorted(self._newest().values())

@@ -27,6 +27,7 @@ from moodflow.streaming import moods as ms
 from moodflow.streaming import pages as ps
 from moodflow.streaming import topics as ts
 from moodflow.streaming.journey import ListingToStore
+from moodflow.streaming.panels import PanelHistory
 from moodflow.streaming.replay import replay_by_time
 from moodflow.streaming.state import run_batches
 
@@ -286,3 +287,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         out = rows if out is None else out.unionByName(rows)
     out.write.mode("overwrite").parquet(f"{run}/panels")
     return spark.read.parquet(f"{run}/panels")
+
+
+def dashboard_panel_history(spark: SparkSession, data_dir: str, hours: int = 91 * 24) -> DataFrame:
+    """The count, genre, country and time panels at the end of every day, kept up while lyrics messages arrive."""
+    run = run_folder(spark, "panel-history")
+    job = PanelHistory(spark, f"{run}/state")
+    replay_by_time(read_table(spark, data_dir, "lyrics_messages"), job.process, f"{run}/checkpoint", hours=hours)
+    return job.history()

@@ -13,6 +13,8 @@ from moodflow.streaming import enrichment as enr
 from moodflow.streaming import moods as ms
 from moodflow.streaming import pages as ps
 from moodflow.streaming import topics as ts
+from moodflow.streaming.panels import PanelHistory
+from moodflow.streaming.state import run_batches
 from tests.test_streams import drop_files, split_table, stream
 
 
@@ -46,7 +48,13 @@ def moods(spark, src, inbox, state, cp):
                             state, cp).result()]
 
 
-@pytest.mark.parametrize("job", [first_seen, scrape, sightings, latency, enrichment, moods])
+def panels(spark, src, inbox, state, cp):
+    job = PanelHistory(spark, state)
+    run_batches(stream(spark, inbox, "lyrics_messages"), job.process, cp)
+    return [job.history(), job.current(1)]
+
+
+@pytest.mark.parametrize("job", [first_seen, scrape, sightings, latency, enrichment, moods, panels])
 def test_a_repeated_batch_leaves_the_same_rows(spark, data_root, scratch, job):
     src, inbox = os.path.join(data_root, "odd"), os.path.join(scratch, "inbox")
     for name, order in [("listing_pages", "fetched_at"), ("release_messages", "sent_at"), ("lyrics_messages", "sent_at")]:
