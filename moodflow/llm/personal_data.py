@@ -11,6 +11,7 @@ decides on the loose spans.  All of it runs as built-in Spark functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -35,21 +36,32 @@ LOOSE = {
     "ip": r"\b(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}\b",
     "phone": r"(?<![0-9+(])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
 }
+# Frequent endings of host names beside the two letters of a country.
+HOST_ENDINGS = ("academy agency app biz blog cat cloud club com community company coop design dev digital edu email expert "
+                "global gov group health help info int jobs life live media mil mobi museum name net network news online "
+                "org page post pro shop site solutions space store studio support systems team tech tel today top travel "
+                "university website wiki work world xyz").split()
+# Country calling codes, by region.
+CALLING_CODES = ("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+                 "81 82 84 86 90 91 92 93 94 95 98 21[1-38] 22[0-9] 23[0-9] 24[0-9] 25[0-8] 26[0-9] 29[01789] 35[0-9] "
+                 "37[0-8] 38[0-35-79] 42[013] 50[0-9] 59[0-9] 67[02-9] 68[0-35-9] 69[0-2] 85[02356] 88[06] 96[0-8] "
+                 "97[0-79] 99[2-68]").split()
 KNOWN = {
-    "email": r"\.(?:com|net|org|edu|gov|info|io|[a-z]{2})$",       # frequent endings of host names
+    "email": rf"(?i)(?:\.|dot[)\]]) ?(?:{'|'.join(HOST_ENDINGS)}|[a-z]{{2}})$",
     "ip": r"^(?!0|127\.|22[4-9]\.|2[3-5][0-9]\.)",                  # not a reserved block
-    "card": r"^(?:4|5[1-5]|2[2-7]|3[4-7]|6)",                       # issuers' prefixes
-    "phone": r"^(?:\+[1-9]|\(?[2-9])",                              # country and area codes
+    "card": r"^(?:4|5[1-5]|2[2-7]|3[0-9]|6)",                       # issuers' prefixes
+    "phone": rf"^(?:\+(?:{'|'.join(CALLING_CODES)})|\(?[2-9])",     # countries, and area codes without a country
 }
 CUES = {
-    "email": r"(?i)mail|correo|courriel|contact",
-    "ip": r"(?i)\bip\b|host|server",
-    "card": r"(?i)card|karte|carte|tarjeta|visa",
-    "phone": r"(?i)phone|\btel|\bcall|\bfax|mobil|llam",
+    "email": r"(?i)mail|correo|courriel|contact|kontakt|write to|escrib|[eé]cri[rv]|schreib",
+    "ip": r"(?i)\bip\b|host|server|servidor|serveur|address|adress",
+    "card": r"(?i)card|karte|carte|tarjeta|visa|mastercard|amex",
+    "phone": r"(?i)phone|t[eé]l[eé]|\btel|\bcall|\bfax|mobil|m[oó]vil|llam|appel|anruf|handy|whatsapp",
 }
 OTHER_CUES = r"(?i)order|invoice|version|token|isbn|\bid\b"
 VOTES = ("form", "known", "cue", "edges")
 CONTEXT_CHARS = 30
+BLOCK = 100
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -63,22 +75,47 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _running_totals(numbers: Column) -> Column:
+    """Running totals of an array, first inside blocks and then over them, so that long arrays are not copied for each element."""
+    def last(totals: Column) -> Column:
+        return F.coalesce(F.get(totals, F.size(totals) - 1), F.lit(0))
+
+    def add_up(values: Column) -> Column:
+        return F.aggregate(values, F.expr("cast(array() as array<int>)"), lambda sums, x: F.concat(sums, F.array(last(sums) + x)))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(numbers) / BLOCK).cast("int")),
+                         lambda k: add_up(F.slice(numbers, k * BLOCK + 1, F.lit(BLOCK))))
+    return _once(blocks, lambda found: F.flatten(F.zip_with(
+        found, add_up(F.transform(found, last)), lambda block, end: F.transform(block, lambda x: x + end - last(block)))))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right as ``(first, last, value)``; ``last`` is exclusive."""
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.expr("named_struct('at', 0, 'spans', "
-                   "cast(array() as array<struct<first: int, last: int, value: string>>))")
+    """All matches from left to right as ``(first, last, value, before, after)``; ``last`` is exclusive.
+
+    ``before`` are the characters before the match, back to the start of the match before it at most, and ``after`` is the
+    one behind it.  They come from the pieces between the matches, as finding a place in a text takes longer the longer it is.
+    """
+    def place(parts: Column) -> Column:
+        ends = _running_totals(F.transform(parts, lambda p: F.char_length(p["gap"]) + F.char_length(p["value"])))
+        return F.zip_with(parts, ends, lambda p, end: F.struct(
+            (end - F.char_length(p["value"])).alias("first"), end.alias("last"), p["value"].alias("value"),
+            F.right(F.concat(p["earlier"], p["gap"]), F.lit(CONTEXT_CHARS)).alias("before"), p["after"].alias("after")))
 
-    def step(state: Column, pair: Column) -> Column:
-        first = state["at"] + F.char_length(pair["between"])
-        last = first + F.char_length(pair["value"])
-        span = F.struct(first.alias("first"), last.alias("last"), pair["value"].alias("value"))
-        return F.struct(last.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def join(found: Column) -> Column:
+        gaps, count = F.split(text, pattern, -1), F.size(found)
+        parts = F.zip_with(F.slice(gaps, F.lit(1), count), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+        parts = F.zip_with(parts, F.slice(F.concat(F.array(F.lit("")), found), F.lit(1), count), lambda p, earlier: F.struct(
+            p["gap"].alias("gap"), p["value"].alias("value"), earlier.alias("earlier")))
+        parts = F.zip_with(parts, F.slice(gaps, F.lit(2), count), lambda p, gap: F.struct(
+            p["gap"].alias("gap"), p["value"].alias("value"), p["earlier"].alias("earlier"), F.left(gap, F.lit(1)).alias("after")))
+        return _once(parts, place)
 
-    pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found,
-                       lambda b, v: F.struct(b.alias("between"), v.alias("value")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, empty, step)["spans"]).otherwise(empty["spans"])
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), join)
 
 
 def _vote(yes: Column, no: Column) -> Column:
@@ -89,8 +126,7 @@ def _vote(yes: Column, no: Column) -> Column:
 def _candidates(text: Column, kind: str, strict: bool) -> Column:
     def judged(span: Column) -> Column:
         value, first, last = span["value"], span["first"], span["last"]
-        before = F.substring(text, F.greatest(first - CONTEXT_CHARS, F.lit(0)) + 1, F.least(first, F.lit(CONTEXT_CHARS)))
-        after = F.substring(text, last + 1, F.lit(1))
+        before, after = span["before"], span["after"]
         valid = _valid(kind, value) if strict else F.lit(False)
         other = reduce(Column.__or__, [before.rlike(CUES[k]) for k in KINDS if k != kind], before.rlike(OTHER_CUES))
         glued = before.rlike("[A-Za-z0-9]$") | after.rlike("^[A-Za-z0-9]")

@@ -90,6 +90,32 @@ def test_personal_data(spark):
     assert sorted((r["id"], [tuple(s) for s in r["base"]]) for r in got) == brute.personal_data(rows)
 
 
+def test_personal_data_in_other_forms(spark):
+    """The classifier adds addresses and numbers that the strict patterns miss, and leaves look-alikes."""
+    # Made-up addresses and numbers.  The second value tells which part of the text is personal data, if any.
+    forms = [("Please mail {0}{1} (at) host{1} (dot) org today", "{0}{1} (at) host{1} (dot) org"),
+             ("Contact: {0}.{1}@mail{1}.com or later", None),
+             ("Call me, phone (415) 555-{1}, before noon", "(415) 555-{1}"),
+             ("Our phone +1 415 555 {1} is open", None),
+             ("See invoice 115-555-{1}x and order 015.555.{1}", None),
+             ("We met [at] noon in {0} and left", None)]
+    names = ["ana", "jo", "kim", "lee"]
+    texts = [(a.format(n, k), b and b.format(n, k)) for k in range(1000, 1050) for n in names for a, b in forms]
+    found = find_personal_data(spark.createDataFrame([(k, t) for k, (t, _) in enumerate(texts)], "doc_id long, text string"))
+    added = {r["id"]: [texts[r["id"]][0][s["first"]:s["last"]] for s in r["added"]] for r in found.collect()}
+    wanted = {k: [part] if part else [] for k, (_, part) in enumerate(texts)}
+    assert sum(added[k] == wanted[k] for k in wanted if wanted[k]) >= 0.9 * sum(map(bool, wanted.values()))
+    assert not any(added[k] for k in wanted if not wanted[k])
+
+
+def test_personal_data_takes_time_in_proportion_to_the_matches(spark):
+    # Made-up addresses: far more in one text than copying all earlier ones for each would allow.
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(30_000)), lambda k: F.concat(F.lit("a"), k, F.lit("@b.org"))), " é ")
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    row = find_personal_data(docs).join(docs, F.col("id") == F.col("doc_id")).first()
+    assert [row["text"][s["first"]:s["last"]] for s in row["base"]] == [f"a{k}@b.org" for k in range(1, 30_001)]
+
+
 def test_scores(docs, texts):
     learn = lambda doc: zlib.crc32(str(doc).encode()) % 7 != 2
     scored = score_texts(docs.withColumn("learn", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2), "learn")
