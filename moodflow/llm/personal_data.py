@@ -106,8 +106,8 @@ def _matches(text: Column, pattern: str) -> Column:
             (end - F.char_length(p["value"])).alias("first"), end.alias("last"), p["value"].alias("value"),
             F.right(F.concat(p["earlier"], p["gap"]), F.lit(CONTEXT_CHARS)).alias("before"), p["after"].alias("after")))
 
-    def join(found: Column) -> Column:
-        gaps, count = F.split(text, pattern, -1), F.size(found)
+    def join(found: Column, gaps: Column) -> Column:
+        count = F.size(found)
         parts = F.zip_with(F.slice(gaps, F.lit(1), count), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
         parts = F.zip_with(parts, F.slice(F.concat(F.array(F.lit("")), found), F.lit(1), count), lambda p, earlier: F.struct(
             p["gap"].alias("gap"), p["value"].alias("value"), earlier.alias("earlier")))
@@ -115,7 +115,12 @@ def _matches(text: Column, pattern: str) -> Column:
             p["gap"].alias("gap"), p["value"].alias("value"), p["earlier"].alias("earlier"), F.left(gap, F.lit(1)).alias("after")))
         return _once(parts, place)
 
-    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), join)
+    def split(found: Column) -> Column:
+        # Most texts have no match and need not be searched again.
+        gaps = F.split(F.when(F.size(found) > 0, text).otherwise(""), pattern, -1)
+        return _once(gaps, lambda pieces: join(found, pieces))
+
+    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), split)
 
 
 def _vote(yes: Column, no: Column) -> Column:
