@@ -1,44 +1,93 @@
 """Probability of texts, by online logistic mixing of bit predictors over the text.
 
-A text is read letter by letter, a letter as a few yes-or-no choices.  For each
-choice several predictors give an opinion: counts from all learned texts after
-the last letters, after the word so far, and after the word so far and the one
-before it; and the letter that last followed the same letters in this text.  A
-set of weights, selected by the choice and by how much the longest context is
-known, adds them up in the logistic domain, and a map corrects what the mix is
-systematically wrong about.  Each text goes on adapting its own weights, so an
-opinion counts for more the better it did so far.
+A text is read letter by letter.  A letter is a few yes-or-no choices: its path in
+a Huffman tree made for the letter before it, so that likely letters take few.
+For each choice several predictors give an opinion: counts from all learned texts
+after the last few letters, and after the word so far and the one before it; and
+the letter that last followed the same letters in this text.  A set of weights,
+selected by how well the longest context is known, adds them up in the logistic
+domain.  Every text starts from equal weights and refines them as it is read, so
+an opinion counts for more the better it did so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heapify, heappop, heapreplace
 
 import numpy as np
 
-ORDERS = (2, 3, 5)
-TABLES = len(ORDERS) + 2
+ORDERS = (3, 5)
+TABLES = len(ORDERS) + 1
 INPUTS = TABLES + 1
-SLOT_BITS = 21
+SLOT_BITS = range(16, 23)  # tables grow with the learned texts, up to what a task can hold beside its texts
 MATCH = 5
-LEVELS = 4
-STEPS = 33
+KNOWN = (2, 6, 30)
+LEVELS = len(KNOWN) + 1
+RANGE = 8
+STEPS = 62
+LARGEST = 11  # no choice is taken for certain
 PAD = 8
-PIECE = 1 << 18  # longer texts are read in pieces, each with the letters before it
+PIECE = 1 << 16  # longer texts are read in pieces, each with the letters before it
 LEAD = 1 << 12
+TURN = 256  # weights change after so many letters, then after twice as many, and so on
 END = b"\n"
-# The first four choices tell these letters apart; any other letter takes eight more.
-COMMON = b" etaoinsrhldcum"
-KIND = np.full(256, 15, np.uint8)
-KIND[list(COMMON)] = np.arange(15)
-CHOICES = 12
 _FACTOR = 0x9E3779B97F4A7C15
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
-def normal(text: bytes) -> bytes:
-    """Words in lower case with a space between them, and the end mark."""
-    return b" ".join(text.lower().split()) + END
+def _powers(factor: int) -> np.ndarray:
+    power = np.full(2 * (PIECE + LEAD + PAD), factor, np.uint64)
+    power[0] = 1
+    return np.multiply.accumulate(power)
+
+
+_POWER, _INVERSE = _powers(_FACTOR), _powers(pow(_FACTOR, -1, 1 << 64))
+
+
+def join(words: list[bytes]) -> bytes:
+    """The text that the model reads: words with a space between them, and the end mark."""
+    return b" ".join(words) + END
+
+
+def count_pairs(texts: list[bytes]) -> np.ndarray:
+    """How often each letter follows each other one; a text begins after a zero."""
+    data = np.frombuffer(b"\0" + b"\0".join(texts), np.uint8)
+    return np.bincount(data[:-1] * np.int64(256) + data[1:], minlength=1 << 16)
+
+
+class LetterCode:
+    """The choices that make up each letter, given the letter before it.
+
+    ``steps`` holds twice the number of the tree's node plus the choice made there.  Those of a pair of letters
+    lie together, from ``start`` on, ``size`` of them.  Nodes with much below them have small numbers.
+    ``slot_bits`` is the size of the tables that suits as many letters.
+    """
+
+    def __init__(self, pairs: np.ndarray):
+        self.slot_bits = min(max(int(pairs.sum()).bit_length() - 7, SLOT_BITS[0]), SLOT_BITS[-1])
+        pairs = pairs * 1024 + 1  # letters that never came also have a path
+        above = np.zeros((256, 511), np.int64)  # nodes 0 (root) to 254, then the letters: twice the node above, plus the choice
+        for tree, counts in zip(above, pairs.reshape(256, 256).tolist()):
+            heap = [(n, 255 + k) for k, n in enumerate(counts)]
+            heapify(heap)
+            for node in range(254, -1, -1):
+                n, one = heappop(heap)
+                m, two = heap[0]
+                tree[one], tree[two] = 2 * node, 2 * node + 1
+                heapreplace(heap, (n + m, node))
+        step = above[:, 255:]
+        steps = [step.ravel()]
+        while (step >= 2).any():
+            # -1 once the root is passed
+            step = np.where(step >= 2, np.take_along_axis(above, np.maximum(step, 0) >> 1, 1), -1)
+            steps.append(step.ravel())
+        path = np.stack(steps, axis=1)
+        self.size = (path >= 0).sum(axis=1)
+        self.start = np.cumsum(self.size) - self.size
+        self.steps = path[path >= 0].astype(np.int16)
+        # For a pair of letters and a node: -1 or 1 for the choice there, 0 if the path does not pass it.
+        self.side = np.zeros(1 << 24, np.int8)
+        self.side[np.repeat(np.arange(1 << 16), self.size) * 256 + (self.steps >> 1)] = (self.steps & 1) * 2 - 1
 
 
 def pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes], list[int]]]:
@@ -51,171 +100,145 @@ def pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes], list[i
         for k, text in enumerate(texts):
             if start < len(text):
                 lead = min(start, LEAD)
-                numbers.append(k)
-                leads.append(lead)
-                group.append(text[start - lead:start + PIECE])
-                size += len(group[-1])
-                if size >= PIECE:
+                piece = text[start - lead:start + PIECE]
+                if group and size + len(piece) + PAD > PIECE:
                     yield np.array(numbers), group, leads
                     numbers, group, leads, size = [], [], [], 0
+                numbers.append(k)
+                leads.append(lead)
+                group.append(piece)
+                size += len(piece) + PAD
         if group:
             yield np.array(numbers), group, leads
 
 
 class Letters:
-    """The letters of some pieces, with the hash of every context."""
+    """The letters of some pieces, with the slot of every context, and the choices that make them up."""
 
-    def __init__(self, group: list[bytes], leads: list[int]):
+    def __init__(self, code: LetterCode, group: list[bytes], leads: list[int]):
         pad = bytes(PAD)
         self.data = data = np.frombuffer(b"".join(x for piece in group for x in (pad, piece)), np.uint8)
-        sizes = np.fromiter(map(len, group), np.int64, len(group)) + PAD
-        begin = np.cumsum(sizes) - sizes
-        self.text = np.repeat(np.arange(len(group), dtype=np.int32), sizes)
-        self.place = np.arange(len(data)) - np.repeat(begin + PAD + np.array(leads), sizes)
-        self.read = np.flatnonzero(self.place >= 0)
-        self.hashes, context = [], np.zeros(len(data), np.uint32)
+        self.ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)) + PAD)
+        self.begins = np.concatenate([[0], self.ends[:-1]]) + PAD + leads
+        slots, context = [], np.zeros(len(data), np.uint32)
         for back in range(1, max(ORDERS) + 1):
             context[back:] = (context[back:] ^ data[:-back]) * np.uint32(0x01000193) + np.uint32(back)
             if back in ORDERS:
-                self.hashes.append(context * np.uint32(0x9E3779B1))
-        # Hashes of the letters from the start of this word, and from that of the word before, as differences of sums.
-        power = np.full(len(data), _FACTOR, np.uint64)
-        power[0] = 1
-        np.multiply.accumulate(power, out=power)
-        inverse = np.full(len(data), _INVERSE, np.uint64)
-        inverse[0] = 1
-        np.multiply.accumulate(inverse, out=inverse)
-        total = np.cumsum(power * (data.astype(np.uint64) + np.uint64(1)))
-        total = np.concatenate([np.zeros(1, np.uint64), total[:-1]])
+                slots.append(context * np.uint32(0x9E3779B1))
+            if back == MATCH:
+                self.same = slots[-1]
+        # Hash of the letters from the start of the word before this one, as a difference of sums.
+        total = np.zeros(len(data), np.uint64)
+        np.cumsum(_POWER[:len(data) - 1] * (data[:-1] + np.uint64(1)), out=total[1:])
         fresh = np.ones(len(data), bool)
         fresh[1:] = (data[:-1] == 32) | (data[:-1] == 0)
         word = np.maximum.accumulate(np.where(fresh, np.arange(len(data)), 0))
-        for start in (word, word[np.maximum(word - 1, 0)]):
-            value = (total - total[start]) * inverse[start] * np.uint64(0xD6E8FEB86659FD93)
-            self.hashes.append((value >> np.uint64(32)).astype(np.uint32))
+        start = word.take(np.maximum(word - 1, 0))
+        value = (total - total.take(start)) * _INVERSE.take(start) * np.uint64(0xD6E8FEB86659FD93)
+        slots.append((value >> np.uint64(32)).astype(np.uint32))
+        # What was read before, and the zeros between pieces, take no choices.
+        pair = data.astype(np.int64)
+        pair[1:] += data[:-1] * np.int64(256)
+        size = code.size.take(pair)
+        for end, begin in zip(np.concatenate([[0], self.ends[:-1]]), self.begins):
+            size[end:begin] = 0
+        self.first = np.concatenate([[0], np.cumsum(size)])
+        self.letter = np.repeat(np.arange(len(data)), size)
+        step = code.steps.take(np.arange(len(self.letter)) + (code.start.take(pair) - self.first[:-1]).take(self.letter))
+        self.node, self.bit = (step >> 1).astype(np.int64), step & np.int16(1)
+        self._slots = [(s >> np.uint32(32 - code.slot_bits)).astype(np.int64) for s in slots]
+
+    def slots(self) -> Iterator[np.ndarray]:
+        """For every table the slots of all choices."""
+        for slot in self._slots:
+            found = slot.take(self.letter)
+            found ^= self.node
+            yield found
 
     def expected(self) -> tuple[np.ndarray, np.ndarray]:
         """The letter that last followed the same letters in the text, and how often in a row that was right (0: none)."""
-        key = self.hashes[ORDERS.index(MATCH)].astype(np.uint64) | self.text.astype(np.uint64) << np.uint64(32)
-        order = np.argsort(key, kind="stable")
-        same = key[order[1:]] == key[order[:-1]]
-        letter, known = np.zeros(len(key), np.uint8), np.zeros(len(key), bool)
-        letter[order[1:][same]] = self.data[order[:-1][same]]
-        known[order[1:][same]] = True
-        right = (known & (letter == self.data)).astype(np.uint8)
-        run = known.astype(np.uint8)
+        key = (self.same >> np.uint32(16)).astype(np.uint16)
+        order, begin = np.empty(len(key), np.int64), 0
+        for end in self.ends.tolist():
+            np.add(np.argsort(key[begin:end], kind="stable"), begin, out=order[begin:end])
+            begin = end
+        context, letters = self.same.take(order), self.data.take(order)
+        known = np.zeros(len(key), np.int8)
+        known[1:] = context[1:] == context[:-1]
+        known[self.ends[:-1]] = 0
+        letter, run = np.empty(len(key), np.uint8), np.empty(len(key), np.int8)
+        letter[order[1:]], letter[order[0]] = letters[:-1], 0
+        run[order] = known
+        right = run & (letter == self.data)
+        total = run.copy()
         for back in (1, 2, 3):
-            run[back:] += right[:-back]
-        return letter, run * known
-
-
-def choices(letters: Letters, at: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For each choice about the letters ``at``: its number, the rows of ``at`` that take it, what was chosen
-    before, the bit, and the slot of every table."""
-    hashes = [h[at] for h in letters.hashes]
-    value, rows, width, first = KIND[letters.data[at]], np.arange(len(at)), 4, 0
-    for _ in range(2):
-        for k in range(width):
-            before = value >> np.uint8(width - k) if k else np.zeros_like(value)
-            node = (before.astype(np.uint32) | np.uint32(1 << k | first << 8)) * np.uint32(0x85EBCA6B)
-            yield first + k, rows, before, value >> np.uint8(width - 1 - k) & np.uint8(1), [
-                ((h ^ node) * np.uint32(0xC2B2AE35) >> np.uint32(32 - SLOT_BITS)).astype(np.int64) for h in hashes]
-        rows = np.flatnonzero(value == 15)
-        value, hashes, width, first = letters.data[at[rows]], [h[rows] for h in hashes], 8, 4
-
-
-def count_choices(texts: list[bytes], counts: np.ndarray) -> None:
-    """Add to ``counts`` how often each slot of each table saw a 0 and a 1."""
-    for _, group, leads in pieces(texts):
-        letters = Letters(group, leads)
-        for _, _, _, bit, slots in choices(letters, letters.read):
-            for table, slot in zip(counts, slots):
-                np.add.at(table, slot * 2 + bit, np.int32(1))
+            total[back:] += right[:-back]
+        return letter, total * run
 
 
-def pack_counts(counts: np.ndarray) -> np.ndarray:
-    """Pairs of counts in 16 bits each; large ones are scaled down together."""
-    pairs = counts.reshape(-1, 2)
-    scale = np.minimum(1, 255 / np.maximum(pairs.max(axis=1), 1))
-    small = np.rint(pairs * scale[:, None]).astype(np.uint16)
-    return small[:, 0] << np.uint16(8) | small[:, 1]
+def new_counts(code: LetterCode) -> np.ndarray:
+    return np.zeros((TABLES, 2 << code.slot_bits), np.int32)
 
 
-def _opinions(less0: int, less1: int) -> np.ndarray:
-    zero, one = np.divmod(np.arange(1 << 16), 256)
-    return np.log((np.maximum(one - less1, 0) + 0.4) / (np.maximum(zero - less0, 0) + 0.4)).astype(np.float32)
+def count_choices(code: LetterCode, texts: list[bytes], counts: np.ndarray) -> None:
+    """Add to ``counts`` how often each slot of each table saw a 0 and a 1."""
+    for _, group, leads in pieces(texts):
+        letters = Letters(code, group, leads)
+        for table, slot in zip(counts, letters.slots()):
+            slot *= 2
+            slot += letters.bit
+            np.add.at(table, slot, np.int32(1))
 
 
-def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
+def pack_counts(counts: np.ndarray) -> np.ndarray:
+    """For every pair of counts one byte: how well the slot is known (two bits), and the log of its odds in steps."""
+    zero, one = counts.reshape(-1, 2).T
+    odds = np.log((one + np.float32(0.4)) / (zero + np.float32(0.4)))
+    step = np.rint((np.clip(odds, -RANGE, RANGE) + RANGE) * (STEPS / (2 * RANGE))).astype(np.uint8)
+    return np.digitize(zero + one, KNOWN).astype(np.uint8) << np.uint8(6) | step
 
 
 class MixingModel:
-    """Packed counts of all learned texts, with the weights and the map that a text starts from."""
-
-    def __init__(self, tables: np.ndarray, rate: float = 4.0):
-        self.tables, self.rate = tables.reshape(TABLES, 1 << SLOT_BITS), rate
-        self.weights = np.full((CHOICES, INPUTS, LEVELS), 0.3, np.float32)
-        self.map = np.tile(_squash(np.linspace(-8, 8, STEPS)), (CHOICES * LEVELS, 1)).astype(np.float32)
-        self.opinion = _opinions(0, 0)
-        self.without_own = np.concatenate([_opinions(1, 0), _opinions(0, 1)])
-        zero, one = np.divmod(np.arange(1 << 16), 256)
-        self.level = np.digitize(zero + one, [2, 6, 30]).astype(np.uint8)
-
-    def read(self, texts: list[bytes], hits: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log-probability of each text, and the weights that it ended with.
-
-        With ``hits`` the texts are learned ones: each leaves its own choice out of the counts, and the
-        outcomes for the map are added to ``hits``.
-        """
+    """The packed counts of all learned texts, and the weights that every text starts from."""
+
+    def __init__(self, code: LetterCode, tables: np.ndarray, start: float = 0.3, rate: float = 1.5):
+        self.code, self.tables, self.rate = code, tables.reshape(TABLES, -1), rate
+        self.weights = np.full((LEVELS, INPUTS), start, np.float32)
+
+    def read(self, texts: list[bytes]) -> np.ndarray:
+        """Natural log-probability of each text."""
         score = np.zeros(len(texts))
-        weights = np.repeat(self.weights[:, :, None], len(texts), axis=2)
+        weights = np.repeat(self.weights[None], len(texts), axis=0)
         for numbers, group, leads in pieces(texts):
-            letters = Letters(group, leads)
-            letter, run = letters.expected()
-            own, total = np.ascontiguousarray(weights[:, :, numbers]), np.zeros(len(group))
-            # Weights change after 256 letters, then after twice as many, and so on.
-            turn = np.log2(letters.place[letters.read] / 256 + 1).astype(np.uint8)
-            order = letters.read[np.argsort(turn, kind="stable")]
-            for at in np.split(order, np.cumsum(np.bincount(turn))[:-1]):
-                self._turn(letters, at, letter, run, own, total, hits)
-            weights[:, :, numbers] = own
-            score[numbers] += total
-        return score, weights
-
-    def _turn(self, letters: Letters, at: np.ndarray, letter: np.ndarray, run: np.ndarray, weights: np.ndarray,
-              score: np.ndarray, hits: np.ndarray | None) -> None:
-        """Read the letters ``at`` with the weights so far; add to ``score`` and improve the weights."""
-        text = letters.text[at].astype(np.int64)
-        guess, sure = letter[at], run[at].astype(np.float32)
-        total = np.zeros(len(at), np.float32)
-        for choice, rows, before, bit, slots in choices(letters, at):
-            if not len(rows):
-                continue
-            codes = [table.take(slot) for table, slot in zip(self.tables, slots)]
-            if hits is None:
-                inputs = [self.opinion.take(c) for c in codes]
-            else:
-                own = bit.astype(np.int32) << 16
-                inputs = [self.without_own.take(c + own) for c in codes]
-            width, k = (4, choice) if choice < 4 else (8, choice - 4)
-            likely = KIND[guess] if choice < 4 else guess[rows]
-            fits = (likely >> np.uint8(width - k) if k else np.zeros_like(before)) == before
-            if choice >= 4:
-                fits &= KIND[likely] == 15
-            inputs.append(sure[rows] * fits * ((likely >> np.uint8(width - 1 - k) & np.uint8(1)) * np.float32(2) - 1))
-            level = self.level[codes[-1]].astype(np.int64)
-            gate = text[rows] * LEVELS + level
-            own_weights = weights[choice].reshape(INPUTS, -1)
-            mixed = sum(x * w.take(gate) for x, w in zip(inputs, own_weights))
-            one = _squash(mixed)
-            error = bit - one
-            cell = (choice * LEVELS + level) * STEPS + np.rint((np.clip(mixed, -8, 8) + 8) * ((STEPS - 1) / 16)).astype(np.int64)
-            if hits is not None:
-                hits += np.bincount(cell * 2 + bit, minlength=hits.size).reshape(hits.shape)
-            one = (one + self.map.ravel()[cell]) / 2
-            total[rows] += np.log(np.abs(one - (1 - bit)))
-            size = np.bincount(gate, minlength=own_weights.shape[1]) + 30
-            for x, w in zip(inputs, own_weights):
-                w += self.rate * 0.1 * np.bincount(gate, error * x, len(w)) / size
-        score += np.bincount(text, total, len(score))
+            letters = Letters(self.code, group, leads)
+            inputs, level = self._inputs(letters)
+            gates = (level == np.arange(LEVELS, dtype=np.uint8)[:, None]).astype(np.float32)
+            bit, missed = letters.bit.astype(np.float32), np.empty(len(level), np.float32)
+            for k, begin, end, lead in zip(numbers, letters.begins, letters.ends, leads):
+                # A piece with letters before it goes on where the last one ended, with long turns.
+                turn, goes_on = PIECE if lead else TURN, end - begin == PIECE
+                while begin < end:
+                    a, b = letters.first[begin], letters.first[min(begin + turn, end)]
+                    x, gate = inputs[:, a:b], gates[:, a:b]
+                    mixed = weights[k] @ x
+                    mixed *= gate
+                    missed[a:b] = error = bit[a:b] - 1 / (1 + np.exp(-np.clip(mixed.sum(axis=0), -LARGEST, LARGEST)))
+                    if begin + turn < end or goes_on:
+                        weights[k] += self.rate * ((gate * error) @ x.T) / (gate.sum(axis=1)[:, None] + 30)
+                    begin, turn = begin + turn, 2 * turn
+            np.abs(missed, out=missed)
+            score[numbers] += np.add.reduceat(np.log(1 - missed), letters.first[letters.begins], dtype=np.float64)
+        return score
+
+    def _inputs(self, letters: Letters) -> tuple[np.ndarray, np.ndarray]:
+        """The opinions on every choice, and how well the longest context is known."""
+        inputs = np.empty((INPUTS, len(letters.bit)), np.float32)
+        for x, table, slot in zip(inputs, self.tables, letters.slots()):
+            counts = table.take(slot)
+            np.multiply(counts & np.uint8(63), np.float32(2 * RANGE / STEPS), out=x)
+            x -= RANGE
+        letter, run = letters.expected()
+        path = letter * np.int64(256)
+        path[1:] += letters.data[:-1] * np.int64(1 << 16)
+        np.multiply(self.code.side.take(path.take(letters.letter) + letters.node), run.take(letters.letter), out=inputs[-1])
+        return inputs, counts >> np.uint8(6)

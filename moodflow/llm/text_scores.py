@@ -1,9 +1,9 @@
 """Score texts with a language model learned from a part of them.
 
 A text is its words in lower case and an end mark.  The model reads it in order
-and adds up the number of bits that it takes (see ``context_mixing``): all
-learned texts are counted first, then all of them are read once more to fit the
-weights that a text starts from.
+and adds up the number of bits that it takes (see ``context_mixing``).  Before
+that all learned texts are read twice: for the choices that make up a letter,
+and to count how these choices went after each context.
 
 Word counts serve for a simple score to compare with.  Texts never move between
 machines for it.  Every batch of documents becomes one row with its distinct
@@ -14,7 +14,6 @@ follows the vocabulary of the batches.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from copy import copy
 from itertools import count
 
 import numpy as np
@@ -23,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.llm.common import map_batches, read_table, stored, text_bytes
-from moodflow.llm.context_mixing import (CHOICES, LEVELS, SLOT_BITS, STEPS, TABLES, MixingModel, count_choices, normal,
-                                         pack_counts)
+from moodflow.llm.context_mixing import TABLES, LetterCode, MixingModel, count_choices, count_pairs, join, new_counts, pack_counts
 
 BATCH_ROWS = 2000
 READ_ROWS = 256
@@ -32,15 +30,19 @@ PART = 1 << 17  # counts that move together
 END = b""
 
 
-def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for a batch of documents, with the distinct words of each as numbers."""
+def _pack(batch: pa.RecordBatch, model: MixingModel) -> pa.RecordBatch:
+    """One row for a batch of documents, with their scores and the distinct words of each as numbers."""
     number: dict[bytes, int] = {}
     new = count()
-    tokens, codes, times, distinct = [], [], [], []
+    tokens, codes, times, distinct, scores, waiting = [], [], [], [], [], []
     learn = np.array(batch.column("learn").to_pylist(), bool)
     texts = text_bytes(batch.column("text"))
     for text in texts:
         words = text.lower().split()
+        waiting.append(join(words))
+        if len(waiting) == READ_ROWS:
+            scores.append(model.read(waiting))
+            waiting = []
         words.append(END)
         for w in dict.fromkeys(words):
             if w not in number:
@@ -51,6 +53,7 @@ def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         distinct.append(len(kinds))
         codes.append(kinds)
         times.append(n.astype(np.int32))
+    scores.append(model.read(waiting))
     all_codes, all_times = np.concatenate(codes), np.concatenate(times)
     learned = np.bincount(all_codes, all_times * np.repeat(learn, distinct), len(number)).astype(np.int64)
     ids = batch.column("id")
@@ -59,23 +62,29 @@ def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         one(ids.to_pylist(), ids.type), one(learn.tolist(), pa.bool_()),
         one([len(t) for t in texts], pa.int64()), one(tokens, pa.int64()), one(distinct, pa.int32()),
         pa.array([np.diff(all_codes, prepend=np.int32(0)).tobytes()], pa.binary()), pa.array([all_times.tobytes()], pa.binary()),
-        one(list(number), pa.binary()), one(learned, pa.int64())],
-        names=["ids", "learn", "bytes", "tokens", "distinct", "codes", "times", "words", "learned"])
+        one(list(number), pa.binary()), one(learned, pa.int64()), one(np.concatenate(scores), pa.float64())],
+        names=["ids", "learn", "bytes", "tokens", "distinct", "codes", "times", "words", "learned", "score"])
 
 
 def _normal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
     for batch in batches:
         for start in range(0, batch.num_rows, READ_ROWS):
-            yield [normal(t) for t in text_bytes(batch.column("text").slice(start, READ_ROWS))]
+            yield [join(t.lower().split()) for t in text_bytes(batch.column("text").slice(start, READ_ROWS))]
 
 
-def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _letter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = sum(map(count_pairs, _normal_texts(batches)), np.zeros(1 << 16, np.int64))
+    found = np.flatnonzero(pairs)
+    yield pa.record_batch([pa.array(found), pa.array(pairs[found])], names=["pair", "n"])
+
+
+def _count_parts(batches: Iterator[pa.RecordBatch], code: LetterCode) -> Iterator[pa.RecordBatch]:
     """The counts over all texts of a partition, in compressed parts."""
     counts = None
     for texts in _normal_texts(batches):
         if counts is None:
-            counts = np.zeros((TABLES, 2 << SLOT_BITS), np.int32)
-        count_choices(texts, counts)
+            counts = new_counts(code)
+        count_choices(code, texts, counts)
     if counts is not None:
         for k, part in enumerate(counts.reshape(-1, PART)):
             # The low bytes of all counts come first, then the higher ones, which are mostly zero.
@@ -96,38 +105,18 @@ def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_mixing(texts: DataFrame) -> MixingModel:
-    """Count all texts, then fit starting weights and map on all of them, with each text's own choices left out.
-
-    Every partition goes on from its own weights, batch by batch; the partitions are averaged by their texts.
-    """
-    parts = (texts.mapInArrow(_count_parts, "part int, counts binary").repartition("part")
+    """Learn from all texts."""
+    pairs = np.zeros(1 << 16, np.int64)
+    found = texts.mapInArrow(_letter_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    code = LetterCode(pairs)
+    shared = texts.sparkSession.sparkContext.broadcast(code)
+    parts = (texts.mapInArrow(lambda batches: _count_parts(batches, shared.value), "part int, counts binary").repartition("part")
              .mapInArrow(_add_parts, "part int, counts binary").toArrow())
-    tables = np.zeros(TABLES << SLOT_BITS, np.uint16)
+    tables = np.tile(pack_counts(np.zeros(2, np.int64)), TABLES << code.slot_bits)
     for k, part in zip(parts["part"].to_pylist(), parts["counts"].to_pylist()):
-        tables[k * PART // 2:(k + 1) * PART // 2] = np.frombuffer(part, np.uint16)
-    model = MixingModel(tables)
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, hits, n = copy(shared.value), np.zeros((CHOICES * LEVELS * STEPS, 2)), 0
-        total = np.zeros(own.weights.shape)
-        for group in _normal_texts(batches):
-            weights = own.read(group, hits)[1]
-            total += weights.sum(axis=2)
-            n += len(group)
-            own.weights = weights.mean(axis=2)
-        if n:
-            yield pa.record_batch([pa.array([n], pa.int64()), pa.array([total.tobytes()]), pa.array([hits.tobytes()])],
-                                  names=["n", "weights", "hits"])
-
-    fitted = texts.mapInArrow(fit, "n long, weights binary, hits binary").toArrow().to_pylist()
-    if fitted:
-        total = sum(np.frombuffer(f["weights"]) for f in fitted) / sum(f["n"] for f in fitted)
-        model.weights = total.reshape(model.weights.shape).astype(np.float32)
-        hits = sum(np.frombuffer(f["hits"]) for f in fitted).reshape(-1, 2)
-        start = model.map.ravel()
-        model.map = ((hits[:, 1] + 20 * start) / (hits.sum(axis=1) + 20)).reshape(model.map.shape).astype(np.float32)
-    return model
+        tables[k * PART // 2:(k + 1) * PART // 2] = np.frombuffer(part, np.uint8)
+    return MixingModel(code, tables)
 
 
 def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,11 +136,7 @@ def score_texts(docs: DataFrame, learn: str, id_col: str = "doc_id", text_col: s
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(train_mixing(rows.where("learn").select("text")))
 
-    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-        scores = [model.value.read(texts)[0] for texts in _normal_texts([batch])]
-        return _pack(batch).append_column("score", pa.array([np.concatenate(scores)], pa.list_(pa.float64())))
-
-    batches = map_batches(rows, pack, f"ids array<{kind}>, learn array<boolean>, bytes array<long>, "
+    batches = map_batches(rows, lambda batch: _pack(batch, model.value), f"ids array<{kind}>, learn array<boolean>, bytes array<long>, "
                                 "tokens array<long>, distinct array<int>, codes binary, "
                                 "times binary, words array<binary>, learned array<long>, score array<double>", rows=BATCH_ROWS)
     # Batches can be equal, so each gets a number of its own, which is stored with it.
