@@ -165,10 +165,11 @@ class Letters:
         context, letters = self.same.take(order), self.data.take(order)
         known = np.zeros(len(key), np.int8)
         known[1:] = context[1:] == context[:-1]
-        known[self.ends[:-1]] = 0
         letter, run = np.empty(len(key), np.uint8), np.empty(len(key), np.int8)
         letter[order[1:]], letter[order[0]] = letters[:-1], 0
         run[order] = known
+        # The zeros before a piece and its first letter follow nothing in the text.
+        run[(np.concatenate([[0], self.ends[:-1]])[:, None] + np.arange(PAD + 1)).ravel()] = 0
         right = run & (letter == self.data)
         total = run.copy()
         for back in (1, 2, 3):
@@ -213,7 +214,7 @@ class MixingModel:
             letters = Letters(self.code, group, leads)
             inputs, level = self._inputs(letters)
             gates = (level == np.arange(LEVELS, dtype=np.uint8)[:, None]).astype(np.float32)
-            bit, missed = letters.bit.astype(np.float32), np.empty(len(level), np.float32)
+            side, chance = letters.bit.astype(np.float32) * 2 - 1, np.empty(len(level), np.float32)
             for k, begin, end, lead in zip(numbers, letters.begins, letters.ends, leads):
                 # A piece with letters before it goes on where the last one ended, with long turns.
                 turn, goes_on = PIECE if lead else TURN, end - begin == PIECE
@@ -222,12 +223,11 @@ class MixingModel:
                     x, gate = inputs[:, a:b], gates[:, a:b]
                     mixed = weights[k] @ x
                     mixed *= gate
-                    missed[a:b] = error = bit[a:b] - 1 / (1 + np.exp(-np.clip(mixed.sum(axis=0), -LARGEST, LARGEST)))
+                    chance[a:b] = found = 1 / (1 + np.exp(-side[a:b] * np.clip(mixed.sum(axis=0), -LARGEST, LARGEST)))
                     if begin + turn < end or goes_on:
-                        weights[k] += self.rate * ((gate * error) @ x.T) / (gate.sum(axis=1)[:, None] + 30)
+                        weights[k] += self.rate * ((gate * (side[a:b] * (1 - found))) @ x.T) / (gate.sum(axis=1)[:, None] + 30)
                     begin, turn = begin + turn, 2 * turn
-            np.abs(missed, out=missed)
-            score[numbers] += np.add.reduceat(np.log(1 - missed), letters.first[letters.begins], dtype=np.float64)
+            score[numbers] += np.add.reduceat(np.log(chance), letters.first[letters.begins], dtype=np.float64)
         return score
 
     def _inputs(self, letters: Letters) -> tuple[np.ndarray, np.ndarray]:
