@@ -64,7 +64,7 @@ class LetterCode:
     """
 
     def __init__(self, pairs: np.ndarray):
-        self.slot_bits = min(max(int(pairs.sum()).bit_length() - 7, SLOT_BITS[0]), SLOT_BITS[-1])
+        self.slot_bits = min(max(int(pairs.sum()).bit_length() - 1, SLOT_BITS[0]), SLOT_BITS[-1])
         pairs = pairs * 1024 + 1  # letters that never came also have a path
         above = np.zeros((256, 511), np.int64)  # nodes 0 (root) to 254, then the letters: twice the node above, plus the choice
         for tree, counts in zip(above, pairs.reshape(256, 256).tolist()):
