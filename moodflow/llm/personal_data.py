@@ -261,7 +261,8 @@ def _listed(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much personal data of each kind every document has, and where."""
     found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(KINDS)]
     return found.select(F.col("id").alias("doc_id"), *counts,
                         F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),

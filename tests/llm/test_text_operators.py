@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodflow.llm.decontamination import find_test_passages, hit_words
 from moodflow.llm.line_dedup import drop_repeated_lines
 from moodflow.llm.near_dedup import near_duplicates
-from moodflow.llm.personal_data import find_personal_data
+from moodflow.llm.personal_data import KINDS, find_personal_data, personal_data_spans
 from moodflow.llm.substring_dedup import COVERS, drop_repeated_passages
 from moodflow.llm.text_scores import score_texts
 from tests.llm import brute
@@ -90,6 +90,16 @@ def test_personal_data(spark):
     assert sorted((r["id"], [tuple(s) for s in r["base"]]) for r in got) == brute.personal_data(rows)
 
 
+def test_personal_data_counts_by_kind(spark, scratch):
+    # Made-up addresses and numbers, of several kinds in one text.
+    rows = [(1, "ann@example.com, bob@example.org"), (2, "10.0.0.1 then +1 415 555 2671 then +1 415 555 2672"),
+            (3, "4111 1111 1111 1111"), (4, "nothing"), (5, None), (6, "10.0.0.1 cy@example.com 10.0.0.2 10.0.0.3")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = personal_data_spans(spark, scratch).select("doc_id", *[f"n_{kind}" for kind in KINDS]).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 0, 0, 0), (2, 0, 1, 0, 2), (3, 0, 0, 1, 0), (4, 0, 0, 0, 0), (5, 0, 0, 0, 0),
+                                       (6, 1, 3, 0, 0)]
+
+
 def test_personal_data_in_other_forms(spark):
     """The classifier adds addresses and numbers that the strict patterns miss, and leaves look-alikes."""
     # Made-up addresses and numbers.  The second value tells which part of the text is personal data, if any.
