@@ -188,9 +188,14 @@ def lexicon_coverage_by_song(spark: SparkSession, data_dir: str) -> DataFrame:
 def lyrics_word_frequencies(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words of the stored lyrics, with the songs holding them."""
     songs = inputs.song_rows(spark, data_dir, ["lyrics"])
-    per_song = (songs.select("title", F.explode(tokens("lyrics")).alias("word"))
-                .groupBy("word", "title").agg(F.count(F.lit(1)).alias("n")))
-    words = per_song.groupBy("word").agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("songs"))
+
+    def marked(words, once: bool):
+        return F.transform(words, lambda word: F.struct(word.alias("word"), F.lit(once).alias("once")))
+
+    # Every word as often as it occurs, then once for its song: so tasks remember words, not the words of each song.
+    words = (songs.select(tokens("lyrics").alias("words"))
+             .select(F.inline(F.concat(marked("words", False), marked(F.array_distinct("words"), True))))
+             .groupBy("word").agg(F.count_if(~F.col("once")).alias("occurrences"), F.count_if("once").alias("songs")))
     top = words.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(n)
     w = Window.orderBy(F.col("occurrences").desc(), F.col("word").asc())
     return top.select("word", "occurrences", "songs", F.row_number().over(w).cast("int").alias("rank"))
