@@ -25,6 +25,17 @@ def edits(a, b):
     return row[-1]
 
 
+def test_closest_tracks_sends_no_listed_names_to_every_task(spark):
+    """Names are listed in many ways, so neither side of the join on them may be held whole in memory."""
+    made_up = [(k, "ab", f"song {k}", dt.datetime(2024, 1, 1)) for k in range(20)]
+    tracks = spark.createDataFrame(made_up, "track_id long, artist_key string, song_key string, added_at timestamp")
+    titles = spark.createDataFrame([("miss", "abc", "song 7")], "title string, artist_key string, song_key string")
+    found = closest_tracks(titles, tracks)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
+    assert [tuple(r) for r in found.collect()] == [("miss", 7, 1)]
+
+
 def test_closest_tracks(spark):
     # Made-up names: an exact hit, a no-break space, edits in both keys, one edit too many, an empty song.
     titles = [("hit", "ab", "cd"), ("space", "red sun", "day"), ("both", "abcx", "defgx"), ("far", "zzzz", "yyyy"),
