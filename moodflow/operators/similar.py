@@ -1,10 +1,11 @@
 """Songs that are closest in mood, found on a grid that is made coarser step by step.
 
-Each genre tag has a grid of cells over polarity and subjectivity.  A song first
-looks at its own cell and the eight around it.  Once enough songs are nearer than
-the edge of these cells, no other song can be among the nearest; songs in thinly
-filled places look again on a grid with cells four times as wide, and the last
-grid has a single cell.  So songs are compared with near ones only.
+Each genre tag has a grid of cells over polarity and subjectivity.  The first grid
+is so fine that a few songs share a cell, however many songs there are.  A song
+first looks at its own cell and the eight around it.  Once enough songs are nearer
+than the edge of these cells, no other song can be among the nearest; songs in
+thinly filled places look again on a grid with cells four times as wide, and the
+last grid has a single cell.  So songs are compared with near ones only.
 
 Songs with equal scores share one place.  Only the first titles of a place can be
 recommended, so each place lists a few of them, and a mood that a third of all
@@ -13,12 +14,28 @@ songs have costs no more than any other.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodflow.session import run_folder
 
-CELL_WIDTHS = (1 / 256, 1 / 64, 1 / 16, 1 / 4, 4.0)
+FIRST_GUESS, LEAST_WIDTH, LAST_WIDTH = 1 / 256, 2.0 ** -24, 4.0
+PLACES_PER_CELL = 3
+
+
+def cell_widths(places: DataFrame) -> list[float]:
+    """Widths of the cells, from the first grid to the last; on the first, ``PLACES_PER_CELL`` places share a cell on average."""
+    width = FIRST_GUESS
+    for _ in range(3):  # places are spread unevenly, so the guess is corrected a few times
+        cells = places.groupBy("tag", F.floor(F.col("x") / width), F.floor(F.col("y") / width)).agg(F.count(F.lit(1)).cast("double").alias("n"))
+        crowd = cells.agg(F.sum(F.col("n") ** 2) / F.sum("n")).first()[0] or 1.0
+        width = min(max(width * math.sqrt(PLACES_PER_CELL / crowd), LEAST_WIDTH), LAST_WIDTH)
+    widths = [width]
+    while widths[-1] < LAST_WIDTH:
+        widths.append(min(4 * widths[-1], LAST_WIDTH))
+    return widths
 
 
 def place_titles(songs: DataFrame, n: int) -> DataFrame:
@@ -50,7 +67,7 @@ def nearest_by_mood(songs: DataFrame, n: int = 5) -> DataFrame:
     places, left = spark.read.parquet(f"{run}/places"), known
     around = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)]))
     nearest_first = Window.partitionBy("title").orderBy("distance", "similar_title")
-    for step, width in enumerate(CELL_WIDTHS):
+    for step, width in enumerate(cell_widths(places)):
         def cell(name: str):
             return F.floor(F.col(name) / width)
         asked = (left.select("title", "artist", "x", "y", F.explode("tags").alias("tag")).select("*", around.alias("to"))
@@ -58,12 +75,15 @@ def nearest_by_mood(songs: DataFrame, n: int = 5) -> DataFrame:
                          (cell("x") + F.col("to.i")).alias("column"), (cell("y") + F.col("to.j")).alias("row")))
         met = asked.join(places.withColumn("column", cell("x")).withColumn("row", cell("y")), ["tag", "column", "row"])
         distance = F.round(F.sqrt((F.col("x") - F.col("at_x")) ** 2 + (F.col("y") - F.col("at_y")) ** 2), 9)
-        found = (met.select("title", "artist", distance.alias("distance"), F.inline("titles"))
+        met = met.withColumn("distance", distance)
+        if width != LAST_WIDTH:
+            # Nothing outside the nine cells is nearer than one width; the margin covers the rounding.
+            met = met.where(F.col("distance") < width * 0.999)
+        found = (met.select("title", "artist", "distance", F.inline("titles"))
                  .where("artist != other_artist").select("title", "similar_title", "distance").distinct()
                  .withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= n))
-        if width != CELL_WIDTHS[-1]:
-            # Nothing outside the nine cells is nearer than one width; the margin covers the rounding.
-            enough = F.count_if(F.col("distance") < width * 0.999).over(Window.partitionBy("title")) == n
+        if width != LAST_WIDTH:
+            enough = F.count(F.lit(1)).over(Window.partitionBy("title")) == n
             found = found.withColumn("enough", enough).where("enough").drop("enough")
         found.write.parquet(f"{run}/nearest/step={step}")
         done = spark.read.schema(found.schema).parquet(f"{run}/nearest/step={step}").select("title").distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodflow.operators import extract as ex
 from moodflow.operators.lookup import lookup_lyrics
-from moodflow.operators.similar import nearest_by_mood
+from moodflow.operators.similar import cell_widths, nearest_by_mood
 from moodflow.plans import inputs, messages, songs, streams
 from moodflow.sources.tables import read_table, read_table_stream
 from moodflow.streaming.journey import ListingToStore
@@ -120,3 +120,11 @@ def test_many_songs_in_one_mood(spark):
     rows += [("C - none", "c", [], 0.0, 0.0), ("C - far", "c", ["z"], 1.0, 1.0)]
     df = spark.createDataFrame(rows, "title string, artist string, tags array<string>, polarity double, subjectivity double")
     assert sorted(tuple(r) for r in nearest_by_mood(df, 3).collect()) == nearest(rows, 3)
+
+
+def test_few_songs_share_a_mood_cell(spark):
+    """However many songs there are, each is compared with a few others; made-up scores, as close together as real ones."""
+    for songs_in_all in (2_000, 200_000):
+        places = spark.range(songs_in_all).selectExpr("'x' tag", "-0.3 + 0.5 * rand(1) x", "0.5 + 0.2 * rand(2) y")
+        width = cell_widths(places)[0]
+        assert places.selectExpr(f"floor(x / {width}) i", f"floor(y / {width}) j").distinct().count() > songs_in_all / 6
