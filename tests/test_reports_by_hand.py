@@ -25,6 +25,14 @@ def edits(a, b):
     return row[-1]
 
 
+def test_word_frequencies_remember_words_only(spark, data_root):
+    """Words are not grouped by song as well, so memory does not grow with the songs."""
+    found = songs.lyrics_word_frequencies(spark, f"{data_root}/sf0.001")
+    groups = [line.split("]")[0] for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert any("word#" in keys for keys in groups)
+    assert not any("word#" in keys and "title#" in keys for keys in groups)
+
+
 def test_closest_tracks_sends_no_listed_names_to_every_task(spark):
     """Names are listed in many ways, so neither side of the join on them may be held whole in memory."""
     made_up = [(k, "ab", f"song {k}", dt.datetime(2024, 1, 1)) for k in range(20)]
