@@ -30,6 +30,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_key(df: DataFrame) -> DataFrame:
+    """``df`` for a join that deals both sides over the tasks by key.
+
+    Spark would rather collect a side with small files on the driver and send it
+    to every task.  Stored numbers take many times the size of their files there.
+    """
+    return df.hint("merge")
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
                 rows: int = 2000) -> DataFrame:
     """Apply ``work`` to all rows of ``df``, in Arrow batches of at most ``rows`` rows."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.llm.common import stored
+from moodflow.llm.common import by_key, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def components(links: DataFrame) -> DataFrame:
     labels = stored(both.groupBy(F.col("a").alias("id"))
                     .agg(F.least(F.min("b"), F.min("a")).alias("component")), "labels")
     while True:
-        near = (both.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("near")))
-        lower = (labels.join(near, F.col("id") == F.col("a"))
+        near = (both.join(by_key(labels), F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("near")))
+        lower = (labels.join(by_key(near), F.col("id") == F.col("a"))
                  .select("id", F.col("component").alias("old"), F.least("component", "near").alias("label")))
         jump = labels.select(F.col("id").alias("at"), F.col("component").alias("beyond"))
-        turned = stored(lower.join(jump, F.col("label") == F.col("at"))
+        turned = stored(lower.join(by_key(jump), F.col("label") == F.col("at"))
                         .select("id", "old", F.least("label", "beyond").alias("component")), "labels")
         labels = turned.select("id", "component")
         if turned.where(F.col("old") != F.col("component")).isEmpty():

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm.common import WordHashes, map_batches, mix, read_table, stored, text_bytes, window_hashes
+from moodflow.llm.common import WordHashes, by_key, map_batches, mix, read_table, stored, text_bytes, window_hashes
 from moodflow.llm.graph import components
 
 COLLECTIONS = 12
@@ -83,14 +83,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose shingle sets share at least ``percent`` percent of their union."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("left", "right")))
+    both = pairs.join(by_key(left), "a").join(by_key(right), "b").withColumn("shared", F.size(F.array_intersect("left", "right")))
     return both.where(100 * F.col("shared") >= percent * (F.size("left") + F.size("right") - F.col("shared"))
                       ).select("a", "b")
 
 
 def _labelled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Bucket members with their component so far."""
-    return stored(buckets.join(groups, "id", "left").select(
+    return stored(buckets.join(by_key(groups), "id", "left").select(
         "key", "id", "n", F.coalesce("component", "id").alias("component")), "bucket-components")
 
 
@@ -110,25 +110,25 @@ def _links_across(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFra
     links come out.
     """
     main = labelled.groupBy("key").agg(F.mode("component").alias("main"))
-    apart = labelled.join(main, "key").where("component != main").select(
+    apart = labelled.join(by_key(main), "key").where("component != main").select(
         "key", "main", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
     outside = apart.select("main", F.col("other").alias("id"), F.col("other_component").alias("component")).distinct()
     inside = (labelled.select(F.col("component").alias("main"), "id", "component").distinct()
-              .join(outside.select("main").distinct(), "main", "left_semi").union(outside))
+              .join(by_key(outside.select("main").distinct()), "main", "left_semi").union(outside))
     blocks = stored(inside.groupBy("main").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"),
                                                (F.count(F.lit(1)) > SMALL_GROUP).alias("large")), "near-blocks")
 
     close = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
-    few = apart.join(blocks.where("not large"), "main").drop("main", "blocks", "large")
-    small = _confirmed(_pairs(labelled.join(few, "key").where(close)), sets, percent)
+    few = apart.join(by_key(blocks.where("not large")), "main").drop("main", "blocks", "large")
+    small = _confirmed(_pairs(labelled.join(by_key(few), "key").where(close)), sets, percent)
 
     one = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    large = blocks.where("large").select("main", "blocks")
-    left = outside.join(large, "main").join(sets, "id").select(
+    large = by_key(blocks.where("large").select("main", "blocks"))
+    left = outside.join(large, "main").join(by_key(sets), "id").select(
         "main", one.alias("x"), each.alias("y"), "id", "component", "shingles"
     ).toDF("main", "x", "y", "id", "component", "shingles")  # columns of its own, apart from the other side's
-    right = inside.join(large, "main").join(sets, "id").select(
+    right = inside.join(large, "main").join(by_key(sets), "id").select(
         "main", each.alias("x"), one.alias("y"), "id", "component", "shingles")
     kind = labelled.schema["id"].dataType.simpleString()
     across = left.groupBy("main", "x", "y").cogroup(right.groupBy("main", "x", "y")).applyInPandas(
@@ -177,14 +177,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                .select(F.xxhash64("i", "j", "first", "second").alias("key"), "id", "n"))
     shared = (entries.groupBy("key").agg(F.min("id").alias("centre"), F.max("id").alias("other"))
               .where("centre != other").select("key", "centre"))
-    buckets = stored(entries.join(shared, "key"), "buckets")
+    buckets = stored(entries.join(by_key(shared), "key"), "buckets")
 
     # Each document against the bucket centre that it shares most tables with.
     stars = (buckets.where("id != centre").groupBy("id", "centre").agg(F.count(F.lit(1)).alias("tables"))
              .groupBy("id").agg(F.max(F.struct("tables", "centre"))["centre"].alias("centre"))
              .select(F.col("centre").alias("a"), F.col("id").alias("b")))
     members = buckets.select("id").distinct()
-    sets = stored(map_batches(texts.join(members, "id", "left_semi"), _sets(shingle_words),
+    sets = stored(map_batches(texts.join(by_key(members), "id", "left_semi"), _sets(shingle_words),
                               f"id {id_type}, shingles array<long>"), "shingle-sets")
     links = stored(_confirmed(stars, sets, percent), "near-links")
     groups = components(links)
@@ -195,15 +195,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         partners = labelled.groupBy("key").agg(F.min(F.struct(
             F.xxhash64("id", F.lit(turn)).alias("order"), F.col("id").alias("other"),
             F.col("component").alias("other_component"))).alias("p")).select("key", "p.*")
-        links = links.union(stored(_confirmed(_pairs(labelled.join(partners, "key")), sets, percent), "near-links"))
+        links = links.union(stored(_confirmed(_pairs(labelled.join(by_key(partners), "key")), sets, percent), "near-links"))
         groups = components(links)
 
     links = links.union(stored(_links_across(_labelled(buckets, groups), sets, percent), "near-links"))
     groups = components(links)
 
     classes = (distinct.select("same", F.col("id").alias("first")).join(
-        groups, F.col("first") == F.col("id"), "left").select("same", F.coalesce("component", "first").alias("component")))
-    return (signed.select("id", "n", "same").join(classes, "same", "left")
+        by_key(groups), F.col("first") == F.col("id"), "left").select("same", F.coalesce("component", "first").alias("component")))
+    return (signed.select("id", "n", "same").join(by_key(classes), "same", "left")
             .select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component")))
 
 

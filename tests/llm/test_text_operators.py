@@ -7,6 +7,8 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from moodflow.llm import graph, near_dedup
+from moodflow.llm.common import stored
 from moodflow.llm.decontamination import find_test_passages, hit_words
 from moodflow.llm.line_dedup import drop_repeated_lines
 from moodflow.llm.near_dedup import near_duplicates
@@ -69,6 +71,20 @@ def test_near_duplicates(docs, texts, words):
     assert got == brute.near_components(texts, words)
 
 
+def test_near_duplicates_send_no_table_through_the_driver(docs, monkeypatch):
+    plans = []
+
+    def noted(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, job)
+
+    monkeypatch.setattr(near_dedup, "stored", noted)
+    monkeypatch.setattr(graph, "stored", noted)
+    plans.append(near_duplicates(docs)._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) > 5
+    assert not [plan for plan in plans if "Broadcast" in plan]
+
+
 @pytest.mark.parametrize("length", [35, 8, 2])
 def test_repeated_passages(docs, texts, length):
     got = sorted(map(tuple, drop_repeated_passages(docs, length=length).collect()))
