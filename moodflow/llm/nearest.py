@@ -1,16 +1,15 @@
 """Approximate nearest neighbours with forests of random-projection trees.
 
 Vectors are dealt over shards of bounded size.  Each shard gets a forest whose
-trees halve the vectors by random directions.  A query walks all trees of a
-shard through one shared priority queue, always following the branch with the
-smallest distance to the boundaries crossed so far, until enough leaf
-candidates are gathered; these are ranked exactly.  The best of all shards are
-merged.
+trees halve the vectors by random directions.  A query visits the leaves of all
+trees of a shard in order of the largest distance to a boundary crossed on the
+way, until they hold enough candidates; these are ranked exactly.  Queries go
+through the trees together, and each leaf meets all its visitors at once.  The
+best of all shards are merged.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 
 import numpy as np
@@ -23,6 +22,7 @@ from moodflow.llm.common import read_table
 SHARD_ROWS = 16_384
 QUERY_ROWS = 4_096
 LEAF_ROWS = 64
+TURN_QUERIES = 512
 
 
 class Forest:
@@ -31,11 +31,14 @@ class Forest:
     def __init__(self, data: np.ndarray, trees: int, seed: int = 7):
         self.data = data
         random = np.random.default_rng(seed)
-        self.roots, self.nodes = [], []
-        self.directions, self.leaves = [], []
-        for _ in range(trees):
-            self.roots.append(self._grow(np.arange(len(data)), random))
+        self.nodes, self.directions, self.leaves = [], [], []
+        level = np.array([self._grow(np.arange(len(data)), random) for _ in range(trees)])
         self.directions = np.array(self.directions).reshape(-1, data.shape[1])
+        self.levels = []
+        while (level := level[level >= 0]).size:
+            middle, low, high = map(np.array, zip(*[self.nodes[k] for k in level]))
+            self.levels.append((level, middle[:, None], low, high))
+            level = np.concatenate([low, high])
 
     def _grow(self, rows: np.ndarray, random: np.random.Generator) -> int:
         """Number of the new node: inner ones count up from 0, leaves down from -1."""
@@ -55,22 +58,20 @@ class Forest:
         self.nodes[number] = (float(middle), self._grow(low, random), self._grow(high, random))
         return number
 
-    def candidates(self, query: np.ndarray, wanted: float) -> np.ndarray:
-        """Rows of the leaves nearest to the query over all trees, at least ``wanted`` before repeats."""
-        along = (self.directions @ query).tolist() if len(self.directions) else []
-        queue, found, size = [(0.0, root) for root in self.roots], [], 0
-        heapq.heapify(queue)
-        while queue and size < wanted:
-            crossed, node = heapq.heappop(queue)
-            while node >= 0:
-                middle, low, high = self.nodes[node]
-                gap = along[node] - middle
-                near, far = (high, low) if gap >= 0 else (low, high)
-                heapq.heappush(queue, (max(crossed, abs(gap)), far))
-                node = near
-            found.append(self.leaves[-node - 1])
-            size += len(found[-1])
-        return np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+    def visits(self, queries: np.ndarray, wanted: float) -> np.ndarray:
+        """For every leaf, which queries visit it: each visits its nearest leaves over all trees.
+
+        They hold at least ``wanted`` rows before repeats, or all there are; leaves as near as the last one are included.
+        """
+        along = self.directions @ queries.T
+        # The largest distance to a boundary crossed on the way to each node; leaves count from the end.
+        crossed = np.zeros((len(self.nodes) + len(self.leaves), len(queries)))
+        for level, middle, low, high in self.levels:
+            gap, above = along[level] - middle, crossed[level]
+            crossed[low], crossed[high] = np.maximum(above, gap), np.maximum(above, -gap)
+        crossed = crossed[:-len(self.leaves) - 1:-1]
+        count = min(math.ceil(wanted / min(map(len, self.leaves))), len(self.leaves))
+        return crossed <= np.partition(crossed, count - 1, axis=0)[count - 1]
 
 
 def usable(vector: str = "vector"):
@@ -100,19 +101,23 @@ def _search(k: int, trees: int, reach: float):
         distinct = data[first]
         squares = (distinct ** 2).sum(axis=1)
         forest = Forest(np.column_stack([distinct, np.sqrt(np.maximum(squares.max() - squares, 0))]), trees)
-        out = []
-        for query_id, vector in zip(queries["id"].to_numpy(), _matrix(queries["vector"])):
-            rows = forest.candidates(np.append(vector, 0.0), reach * len(distinct))
-            scores = distinct[rows] @ vector
-            if len(rows) > k + 1:
-                least = np.partition(scores, -(k + 1))[-(k + 1)]
-                rows = rows[scores >= least - 1e-9 * max(1.0, abs(least))]
-            members = np.concatenate([order[starts[r]:starts[r + 1]][:k + 1] for r in rows.tolist()])
-            members = members[ids[members] != query_id]
-            score = np.array([math.fsum(x) for x in (data[members] * vector).tolist()])
-            best = np.lexsort([ids[members], -score])[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[members][best], "score": score[best]}))
-        return pd.concat(out)
+        query_ids, asked, out = queries["id"].to_numpy(), _matrix(queries["vector"]), []
+        for start in range(0, len(asked), TURN_QUERIES):
+            turn = asked[start:start + TURN_QUERIES]
+            scores = np.full((len(turn), len(distinct)), -np.inf)
+            for leaf, visited in zip(forest.leaves, forest.visits(np.pad(turn, ((0, 0), (0, 1))), reach * len(distinct))):
+                visitors = np.flatnonzero(visited)
+                if len(visitors):
+                    scores[visitors[:, None], leaf] = turn[visitors] @ distinct[leaf].T
+            for query_id, vector, found in zip(query_ids[start:], turn, scores):
+                least = np.partition(found, -(k + 1))[-(k + 1)] if len(found) > k + 1 else -np.inf
+                rows = np.flatnonzero((found >= least - 1e-9 * max(1.0, abs(least))) & (found > -np.inf))
+                members = np.concatenate([order[starts[r]:starts[r + 1]][:k + 1] for r in rows.tolist()])
+                members = members[ids[members] != query_id]
+                score = np.array([math.fsum(x) for x in (data[members] * vector).tolist()])
+                best = np.lexsort([ids[members], -score])[:k]
+                out.append((np.full(len(best), query_id), ids[members][best], score[best]))
+        return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*out)))))
     return work
 
 

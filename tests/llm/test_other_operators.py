@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from moodflow.llm.byte_pairs import PIECES, decode_ids, default_rank_file, encode_texts
 from moodflow.llm.languages import identify_languages, train_languages
-from moodflow.llm.nearest import nearest_neighbours
+from moodflow.llm.nearest import Forest, nearest_neighbours
 from moodflow.llm.page_text import extract_main_text, main_texts
 from tests.llm import brute
 
@@ -99,6 +99,27 @@ def test_nearest_neighbours(spark, data_root):
     assert hits >= 0.9 * sum(map(len, exact.values()))
 
 
+def test_queries_go_through_the_trees_together():
+    rng = np.random.default_rng(2)
+    forest, queries = Forest(rng.normal(size=(700, 6)), trees=3), rng.normal(size=(40, 6))
+    visits = forest.visits(queries, 200)
+
+    def crossed(node, query, most=0.0):
+        """The largest distance to a boundary crossed on the way to each leaf, one path at a time."""
+        if node < 0:
+            return {-node - 1: most}
+        middle, low, high = forest.nodes[node]
+        gap = forest.directions[node] @ query - middle
+        return crossed(low, query, max(most, gap)) | crossed(high, query, max(most, -gap))
+
+    roots = set(range(len(forest.nodes))) - {child for _, *children in forest.nodes for child in children}
+    for query, visited in zip(queries, visits.T):
+        far = {leaf: x for root in roots for leaf, x in crossed(root, query).items()}
+        near = np.flatnonzero(visited)
+        assert sum(len(forest.leaves[leaf]) for leaf in near) >= 200 and len(near) < len(forest.leaves) / 3
+        assert max(far[leaf] for leaf in near) <= min(x for leaf, x in far.items() if not visited[leaf]) + 1e-9
+
+
 def test_pipeline(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
