Ranked search: score short posting lists whole, build the index without an array for every term

Symptom: op12_ranked_search took 795 CPU seconds a GB of documents.
Evidence: over 0.10 GB the largest part was the search for 200 queries (38 task seconds), which split intervals down to 64 documents and worked out bounds for every piece. Next came the index (31 task seconds), with two arrays for each of its terms. All postings were shuffled (134 MB) before those of the queries' terms were picked.
Fix: an interval is scored whole once it holds 4,096 postings or fewer, and only scores that can be among the best are looked at. Posting lists are cut from one array for each segment. The weights of the queries' terms are stored before the join, so Spark knows their size and sends a small table to the postings.
Effect: at 0.6 GB of input CPU 755 -> 375 s, shuffle 0.86 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 336 -> 68 MB; at 6 GB of input CPU 4511 -> 1921 s, shuffle 8.51 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 10.67 GB, longest task 104 -> 45 s, peak JVM execution memory of a task 302 -> 143 MB; with hot keys, at 0.6 GB of input CPU 495 -> 265 s, shuffle 0.35 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 185 -> 68 MB.

@@ -8,7 +8,7 @@ A search looks up the posting lists of its terms in every segment and builds a
 range-maximum sparse table over their scores.  The sum of the maxima over an
 interval of documents bounds the score of every document in it.  Intervals are
 taken from the highest bound down.  Each is split at its document of maximum
-impact, which is scored; short ones are scored whole.  The search of a segment
+impact, which is scored; those with few postings are scored whole.  The search of a segment
 ends when no interval left can reach its best ``k`` documents.
 """
 
@@ -31,7 +31,7 @@ from moodflow.llm.common import read_table, stored, text_bytes
 
 SEGMENT_BYTES = 16 << 20
 PIECE_BYTES = 1 << 20
-SHORT_INTERVAL = 64
+FEW_POSTINGS = 4096  # adding up so many scores takes about as long as a few splits
 TERMS_PER_BLOCK = 20_000
 
 # Letters A-Z in lower case; all other ASCII characters but letters and digits are spaces.
@@ -57,7 +57,7 @@ class Numbers(dict):
         return number
 
 
-def segment_rows(segment: int, ids: list, texts: list[bytes]) -> dict[str, list]:
+def segment_rows(segment: int, ids: list, texts: list[bytes], schema: pa.Schema) -> pa.RecordBatch:
     """Index rows of one segment: its documents with their lengths, then one row for every term."""
     order = sorted(range(len(ids)), key=lambda k: (ids[k] is None, ids[k]))
     numbers = Numbers()
@@ -68,18 +68,23 @@ def segment_rows(segment: int, ids: list, texts: list[bytes]) -> dict[str, list]
         pairs += [words * len(ids) + place for words in found]
     pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
     words, places = np.divmod(pairs, len(ids))
-    ends = np.searchsorted(words, np.arange(len(numbers)), "right")
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    bounds = np.append(0, np.searchsorted(words, np.arange(len(numbers)), "right"))
     holders = sum(n > 0 for n in lengths)
-    return {
-        "segment": [segment] * (len(numbers) + 1),
+
+    def lists(of_documents, of_terms: np.ndarray) -> pa.ListArray:
+        values = np.concatenate([of_documents, of_terms]).astype(np.int32)
+        return pa.ListArray.from_arrays(np.append(0, bounds + len(ids)).astype(np.int32), values)
+    columns = {
+        "segment": np.full(len(numbers) + 1, segment),
         "term": [None, *(word.decode() for word in numbers)],
-        "documents": [holders, *(ends - starts).tolist()],
+        "documents": np.append(holders, np.diff(bounds)),
         "ids": [[ids[k] for k in order], *[None] * len(numbers)],
-        "places": [np.arange(len(ids), dtype=np.int32), *np.split(places.astype(np.int32), starts[1:])][:len(numbers) + 1],
-        "counts": [np.array(lengths, np.int32), *np.split(counts.astype(np.int32), starts[1:])][:len(numbers) + 1],
-        "occurrences": [sum(lengths), *np.add.reduceat(np.append(counts, 0), starts)[:len(numbers)].tolist()],
+        "places": lists(np.arange(len(ids)), places),
+        "counts": lists(lengths, counts),
+        "occurrences": np.append(sum(lengths), np.diff(np.append(0, np.cumsum(counts))[bounds])),
     }
+    return pa.record_batch([column.cast(field.type) if isinstance(column := columns[field.name], pa.Array) else pa.array(column, field.type)
+                            for field in schema], schema=schema)
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
@@ -102,10 +107,9 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         ids, texts, size = [], [], 0
 
         def finished() -> Iterator[pa.RecordBatch]:
-            rows = segment_rows(next(segments), ids, texts)
-            for start in range(0, len(rows["term"]), 10_000):
-                yield pa.record_batch([pa.array(rows[field.name][start:start + 10_000], field.type) for field in arrow],
-                                      schema=arrow)
+            rows = segment_rows(next(segments), ids, texts, arrow)
+            for start in range(0, rows.num_rows, 10_000):
+                yield rows.slice(start, 10_000)
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
@@ -176,11 +180,12 @@ class ImpactTable:
             bound, start, _, end, low, high = heappop(heap)
             if bound == 0 or (len(top) == k and (-bound, -start) < top[0]):
                 break
-            if end - start <= SHORT_INTERVAL:
+            if (high - low).sum() <= FEW_POSTINGS:
                 at = np.concatenate([np.arange(a, b) for a, b in zip(low.tolist(), high.tolist()) if b > a])
                 sums = np.zeros(end - start, np.int64)
                 np.add.at(sums, self.places[at] - start, self.scores[at])
-                for place in np.flatnonzero(sums).tolist():
+                least = np.partition(sums, -k)[-k] if len(sums) > k else 0
+                for place in np.flatnonzero(sums >= max(least, 1)).tolist():
                     offer(int(sums[place]), start + place)
                 continue
             maxima = self.maxima(low, high)
@@ -215,8 +220,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     weight = F.floor(1000 * F.log((2.0 * n_docs + 2) / (2 * F.sum("documents") + 1))).cast("bigint")
     weights = lists.select("term", "documents").join(wanted, "term").groupBy("term").agg(weight.alias("weight"))
     block = F.pmod(F.xxhash64("query"), F.lit(blocks))
-    asked = (queries.join(weights, "term").groupBy(block.alias("block"), "term", "weight")
-             .agg(F.collect_list("query").alias("queries")))
+    # Stored, so that its size is known before the join: a few queries go to the postings, which then need no shuffle.
+    asked = stored(queries.join(weights, "term").groupBy(block.alias("block"), "term", "weight")
+                   .agg(F.collect_list("query").alias("queries")), "search-weights")
     postings = lists.join(asked, "term").select("segment", "block", "weight", "queries", "places", "counts")
     segments = (index.where(F.col("term").isNull())
                 .select("segment", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>")).alias("block"),

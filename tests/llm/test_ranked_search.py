@@ -6,8 +6,10 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
+
 from moodflow.llm.common import stored
-from moodflow.llm.ranked_search import build_index, query_terms, search
+from moodflow.llm.ranked_search import ImpactTable, build_index, query_terms, search
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -59,3 +61,17 @@ def test_empty_tables(spark):
     assert found(spark, [], [("q", "a")], 1000) == []
     assert found(spark, [(1, None)], [("q", "a")], 1000) == []
     assert found(spark, [(1, "a b")], [], 1000) == []
+
+
+def test_few_bounds_are_needed():
+    rng = np.random.default_rng(3)
+    for n_docs, most in ((2_000, 1), (60_000, 400)):
+        places = [np.flatnonzero(rng.random(n_docs) < share) for share in (0.5, 0.3, 0.1, 0.01)]
+        scores = [rng.integers(1, 100, len(p)) * weight for p, weight in zip(places, (1, 2, 5, 20))]
+        table, bounds = ImpactTable(places, scores, n_docs), []
+        table.maxima = lambda low, high, of=table.maxima: bounds.append(0) or of(low, high)
+        sums = np.zeros(n_docs, int)
+        for p, s in zip(places, scores):
+            sums[p] += s
+        assert table.best(np.arange(4), 10) == sorted(((s, p) for p, s in enumerate(sums.tolist())), key=lambda x: (-x[0], x[1]))[:10]
+        assert len(bounds) <= most
