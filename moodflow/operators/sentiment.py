Candidate words: keep scored words only, and read the others from the line's text

Symptom: lexicon_candidate_words spilled to disk, as each task held all tokens of its songs and a count for every word of every song.
Evidence: over 44,000 songs in one local process with 4 cores and 1 GB of memory, Spark's event log shows 146 MB spilled, all in the stage that collected words by line; 513 MB if the lexicon is too large to broadcast.
Fix: only scored words are grouped by line. The other words are read from the text of the lines that have a score, and counted by word alone. Known words are left out after counting.
Effect: at 1 GB of input CPU 446 -> 342 s, shuffle 0.22 -> 0.22 GB, spill 1.07 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 706 -> 421 MB; at 6 GB of input CPU 1616 -> 960 s, shuffle 1.30 -> 1.30 GB, spill 21.63 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 72 -> 35 s, peak JVM execution memory of a task 2152 -> 1045 MB; with hot keys, at 1 GB of input CPU 438 -> 318 s, shuffle 0.22 -> 0.22 GB, spill 1.07 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 706 -> 421 MB.

@@ -87,19 +87,23 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
 def candidate_words(songs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Words that the lexicon lacks, with the mean scores of the lyrics lines that they stand in.
 
-    ``songs`` has ``title`` and ``lyrics``.  Every line is scored by itself; lines without a scored word say nothing.
+    ``songs`` has ``lyrics`` and ``title``, one row for each title.  Every line is scored by itself; lines without a scored word say nothing.
     Returns ``word``, the ``lines`` and ``songs`` that hold it, ``polarity`` and ``subjectivity``.
     """
     lines = songs.select("title", F.posexplode(F.split("lyrics", "\n", -1)).alias("line", "text"))
-    scored = token_scores(lines, ["title", "line"], "text", lexicon)
-    new = ~F.col("is_scored") & ~F.col("is_modifier") & ~is_negation("word") & F.col("word").rlike(r"\p{L}")
-    by_line = scored.groupBy("title", "line").agg(
-        F.avg("pol").alias("p"), F.avg("subj").alias("s"), F.collect_set(F.when(new, F.col("word"))).alias("words"))
-    by_song = (by_line.where("p is not null").select("title", "p", "s", F.explode("words").alias("word"))
-               .groupBy("word", "title").agg(F.count(F.lit(1)).alias("lines"), F.sum("p").alias("p"), F.sum("s").alias("s")))
-    return by_song.groupBy("word").agg(
-        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("songs"),
-        (F.sum("p") / F.sum("lines")).alias("polarity"), (F.sum("s") / F.sum("lines")).alias("subjectivity"))
+    # Only scored words are kept for a line's scores; the words around them are read from its text afterwards.
+    by_line = (token_scores(lines, ["title", "line", "text"], "text", lexicon).where("is_scored")
+               .groupBy("title", "line", "text").agg(F.avg("pol").alias("p"), F.avg("subj").alias("s")))
+    by_song = by_line.groupBy("title").agg(F.collect_list(F.struct("text", "p", "s")).alias("lines"))
+    # Each line with its scores, then all of them as one text without: so words are counted by line and by song, and
+    # tasks remember words, not the words of each song.
+    whole = F.struct(F.array_join("lines.text", "\n").alias("text"), F.lit(None).cast("double").alias("p"), F.lit(None).cast("double").alias("s"))
+    words = (by_song.select(F.inline(F.concat("lines", F.array(whole))))
+             .select(F.explode(F.array_distinct(tokens("text"))).alias("word"), "p", "s")
+             .groupBy("word").agg(F.count("p").alias("lines"), F.count_if(F.col("p").isNull()).alias("songs"),
+                                  F.avg("p").alias("polarity"), F.avg("s").alias("subjectivity")))
+    known = lexicon.where("intensity != 1 or intensity = 1 and polarity is not null").select("word")
+    return words.where(~is_negation("word") & F.col("word").rlike(r"\p{L}")).join(known, "word", "left_anti")
 
 
 def with_sentiment(df: DataFrame, lexicon: DataFrame, key: str = "msg_id",
